@@ -7,6 +7,7 @@ executors, so lineage cut there survives the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,8 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediates.
 
     Reads the session's checkpoint directory (``spark.checkpoint.dir`` or one
-    set with ``setCheckpointDir``). Raises when none is configured: a
-    machine-local temporary folder would not survive executor loss.
+    set with ``setCheckpointDir``). A local-mode session without one gets a
+    fresh temporary folder; on a cluster a missing setting is an error, since
+    a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -46,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint directory: set spark.checkpoint.dir to a folder shared by all executors"

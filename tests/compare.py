@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
@@ -17,6 +18,11 @@ TABLES = [
 def norm(v):
     if v is None:
         return None
+    if isinstance(v, str) and v.startswith("{\""):
+        try:
+            return ("json", norm(_sorted_json(json.loads(v))))
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -36,6 +42,16 @@ def norm(v):
     return v
 
 
+def _sorted_json(v):
+    if isinstance(v, dict):
+        return [(k, _sorted_json(v[k])) for k in sorted(v)]
+    if isinstance(v, list):
+        return [_sorted_json(x) for x in v]
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(v)
+    return v
+
+
 def spark_rows(df):
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
@@ -55,4 +71,24 @@ def assert_same(df, tables_dir: str, sql: str):
     got = spark_rows(df)
     missing = expected - got
     extra = got - expected
+    missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def close(a, b, tol=2e-6) -> bool:
+    """Equal, with floats allowed to differ by ``tol`` (rounding at the last kept digit)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter):
+    missing, extra = Counter(missing), Counter(extra)
+    for row in list(missing):
+        for other in list(extra):
+            while missing[row] and extra[other] and close(row, other):
+                missing[row] -= 1
+                extra[other] -= 1
+    return +missing, +extra
