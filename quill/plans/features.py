@@ -77,11 +77,16 @@ def standardized_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.standardize(pop, ops.collect_stats(ops.fit_stats(pop)))
 
 
-def post_features(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """One 109-value feature vector per original post with an embedding, stored for search."""
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lazy plan of the feature vectors, scaled over all original posts with an embedding."""
     fi = inputs(spark, tables_dir)
     pop = population(fi)
-    features = ops.assemble(ops.standardize(pop, ops.collect_stats(ops.fit_stats(pop))), fi.embeddings)
+    return ops.assemble(ops.standardize(pop, ops.collect_stats(ops.fit_stats(pop))), fi.embeddings)
+
+
+def post_features(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """One 109-value feature vector per original post with an embedding, stored for search."""
+    features = feature_table(spark, tables_dir)
     out_path = out_path or new_work_dir(spark, "post_features")
     features.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
