@@ -70,6 +70,21 @@ def original_posts(raw: DataFrame, lang: str = "en") -> DataFrame:
     return flatten_posts(raw.where(is_original(lang)))
 
 
-def original_latest(raw: DataFrame, lang: str = "en") -> DataFrame:
-    """Raw original posts, one per id, the latest collected copy."""
-    return latest_copies(raw.where(is_original(lang)))
+def text_view(raw: DataFrame) -> DataFrame:
+    """The columns self-description matching needs: id, collected_at, text and the author's screen name.
+
+    Rows equal in (id, collected_at) are identical copies, so de-duplicating
+    this narrow view keeps exactly the text of the full latest copy while the
+    shuffle and sort carry three columns instead of the whole post.
+    """
+    author = F.struct(F.col("author.screen_name").alias("screen_name")).alias("author")
+    return raw.select("id", "collected_at", "text", author)
+
+
+def original_latest(raw: DataFrame, lang: str = "en", narrow: bool = False) -> DataFrame:
+    """Raw original posts, one per id, the latest collected copy.
+
+    With ``narrow`` only the columns of ``text_view`` are kept.
+    """
+    originals = raw.where(is_original(lang))
+    return latest_copies(text_view(originals) if narrow else originals)

@@ -50,7 +50,7 @@ def word_vectors_load(
 
 
 def post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    originals = original_latest(read_table(spark, tables_dir, "posts"))
+    originals = original_latest(read_table(spark, tables_dir, "posts"), narrow=True)
     return ops.explode_tokens(ops.post_token_arrays(originals))
 
 

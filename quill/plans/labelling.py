@@ -16,20 +16,25 @@ def originals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return original_latest(read_table(spark, tables_dir, "posts"))
 
 
+def label_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Original posts narrowed to id, text and screen name, one per id."""
+    return original_latest(read_table(spark, tables_dir, "posts"), narrow=True)
+
+
 def all_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.self_labels(originals(spark, tables_dir), read_table(spark, tables_dir, "trait_terms"))
+    return ops.self_labels(label_texts(spark, tables_dir), read_table(spark, tables_dir, "trait_terms"))
 
 
 def age_self_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.age_labels(originals(spark, tables_dir))
+    return ops.age_labels(label_texts(spark, tables_dir))
 
 
 def gender_self_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.gender_labels(originals(spark, tables_dir))
+    return ops.gender_labels(label_texts(spark, tables_dir))
 
 
 def personality_self_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.personality_labels(originals(spark, tables_dir), read_table(spark, tables_dir, "trait_terms"))
+    return ops.personality_labels(label_texts(spark, tables_dir), read_table(spark, tables_dir, "trait_terms"))
 
 
 def users_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def users_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.propagate_labels(originals(spark, tables_dir), ops.seeds(all_labels(spark, tables_dir)))
+    return ops.propagate_labels(label_texts(spark, tables_dir), ops.seeds(all_labels(spark, tables_dir)))
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
