@@ -25,12 +25,23 @@ DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 REASONS = ("short_line", "field_count", "bad_time", "bad_number")
 
 
+def _once(df: DataFrame, **columns) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The values pass through a one-element ``inline`` generator, which
+    filters cannot be pushed below; otherwise the optimiser would copy the
+    split and time parsing into every predicate that reads them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def _analyse(lines: DataFrame) -> DataFrame:
     delim = F.substring("line", 20, 1)
     quoted = F.concat(F.lit(r"\Q"), delim, F.lit(r"\E"))
-    stripped = F.regexp_replace("line", F.concat(quoted, F.lit(r"+\z")), F.lit(""))
-    fields = F.split(stripped, quoted, -1)
-    ts = strict_timestamp_ntz(F.get("_f", 0), between=":")
+    stripped = F.rtrim(F.col("line"), delim)
+    fields = F.when(F.length("line") >= 20, F.split(stripped, quoted, -1))
+    with_fields = _once(lines, _f=fields)
+    with_time = _once(with_fields, _ts=strict_timestamp_ntz(F.get("_f", 0), between=":"))
     lat, lon = F.get("_f", 12), F.get("_f", 13)
     reason = (
         F.when(F.length("line") < 20, F.lit(REASONS[0]))
@@ -38,11 +49,7 @@ def _analyse(lines: DataFrame) -> DataFrame:
         .when(F.col("_ts").isNull(), F.lit(REASONS[2]))
         .when(~(lat.rlike(DECIMAL) & lon.rlike(DECIMAL)), F.lit(REASONS[3]))
     )
-    return (
-        lines.withColumn("_f", F.when(F.length("line") >= 20, fields))
-        .withColumn("_ts", ts)
-        .withColumn("reason", reason)
-    )
+    return with_time.withColumn("reason", reason)
 
 
 def clean_device_lines(lines: DataFrame) -> Split:
