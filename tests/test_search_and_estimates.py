@@ -93,3 +93,28 @@ def test_daily_users_and_quantiles_within_bounds(spark, tables_odd):
         lo = sum(x < r.length for x in lengths)
         hi = sum(x <= r.length for x in lengths)
         assert lo <= (r.quantile + 0.01) * n and hi >= (r.quantile - 0.01) * n
+
+
+def test_coarse_index_search_meets_recall_and_reports_exact_distances(spark, scratch):
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(6, 8))
+    points = [(i, list(centres[i % 6] + 0.3 * rng.normal(size=8))) for i in range(300)]
+    corpus = neighbours.unit_vectors(spark.createDataFrame(points, "statusID bigint, features array<double>").repartition(4))
+    index = neighbours.CoarseIndex(spark, corpus, f"{scratch}/index", cells=12)
+    queries = [(q, points[q * 7][1]) for q in range(20)]
+    qdf = neighbours.unit_vectors(spark.createDataFrame(queries, "qid bigint, features array<double>"))
+    got = neighbours.approx_nearest(spark, qdf, index, k=5).collect()
+    exact = brute_force(queries, points, 5)
+    by_query = {}
+    for r in got:
+        by_query.setdefault(r.qid, []).append(r)
+    assert set(by_query) == set(exact) and all(len(v) == 5 for v in by_query.values())
+    hits = 0
+    for qid, rows in by_query.items():
+        assert len({r.statusID for r in rows}) == 5
+        q = np.asarray(dict(queries)[qid]) / np.linalg.norm(dict(queries)[qid])
+        for r in rows:
+            c = np.asarray(points[r.statusID][1]) / np.linalg.norm(points[r.statusID][1])
+            assert r.distance == pytest.approx(float(((q - c) ** 2).sum()), abs=1e-9)
+            hits += r.statusID in exact[qid]
+    assert hits / len(got) >= 0.9
