@@ -98,7 +98,7 @@ def test_daily_users_and_quantiles_within_bounds(spark, tables_odd):
 def test_coarse_index_search_meets_recall_and_reports_exact_distances(spark, scratch):
     rng = np.random.default_rng(11)
     centres = rng.normal(size=(6, 8))
-    points = [(i, list(centres[i % 6] + 0.3 * rng.normal(size=8))) for i in range(300)]
+    points = [(i, [float(x) for x in centres[i % 6] + 0.3 * rng.normal(size=8)]) for i in range(300)]
     corpus = neighbours.unit_vectors(spark.createDataFrame(points, "statusID bigint, features array<double>").repartition(4))
     index = neighbours.CoarseIndex(spark, corpus, f"{scratch}/index", cells=12)
     queries = [(q, points[q * 7][1]) for q in range(20)]
