@@ -43,3 +43,24 @@ def activation_records(files: DataFrame) -> DataFrame:
 
 def activation_file_check(files: DataFrame) -> DataFrame:
     return xml_file_check(files)
+
+
+def activations_per_account(records: DataFrame, current: DataFrame) -> DataFrame:
+    """Activations of each account holder, joined to the current account row.
+
+    Records are counted per (account, model) before anything else, so an
+    account with a large share of all activations still sends one row per
+    model to the join. Records without an account id or whose account is
+    unknown drop out.
+    """
+    per_model = (
+        records.where(F.col("account_id").isNotNull())
+        .groupBy("account_id", "model")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_account = per_model.groupBy("account_id").agg(
+        F.sum("n").alias("activations"),
+        F.sort_array(F.collect_list(F.col("model"))).alias("models"),
+    )
+    joined = per_account.join(current.select("account_id", "first_name", "last_name"), "account_id")
+    return joined.select("account_id", "first_name", "last_name", "activations", "models")

@@ -85,3 +85,10 @@ def device_text(valid: DataFrame) -> DataFrame:
             F.col("longitude").cast("string"),
         ).alias("line")
     )
+
+
+def daily_status(valid: DataFrame) -> DataFrame:
+    """Cleaned records and distinct devices per day and manufacturer."""
+    return valid.groupBy(F.to_date("ts").alias("day"), "manufacturer").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("device_id").alias("devices")
+    )

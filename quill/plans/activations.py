@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quill.operators import accounts as aops
 from quill.operators import activations as ops
 from quill.session import new_work_dir
 from quill.sources.tables import read_table
@@ -26,3 +27,10 @@ def activation_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activation_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.activation_file_check(read_table(spark, tables_dir, "activation_files"))
+
+
+def activations_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activation counts and distinct models per account holder (newest account line)."""
+    records = ops.activation_records(read_table(spark, tables_dir, "activation_files"))
+    parsed = aops.parse_accounts(read_table(spark, tables_dir, "account_files"))
+    return ops.activations_per_account(records, aops.latest_accounts(parsed.valid))

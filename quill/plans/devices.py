@@ -22,3 +22,8 @@ def device_status_etl(
 
 def device_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.clean_device_lines(read_table(spark, tables_dir, "device_lines")).rejects
+
+
+def device_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clean status records, and from how many devices, each manufacturer sent per day."""
+    return ops.daily_status(ops.clean_device_lines(read_table(spark, tables_dir, "device_lines")).valid)

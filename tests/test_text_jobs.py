@@ -174,3 +174,19 @@ def test_standin_scores_and_decoding(spark):
     tie = spark.createDataFrame([(1, "age", [0.25, 0.25, 0.25, 0.25])], "statusID bigint, task string, probability array<double>")
     tie = tie.withColumn("prediction", models.top_class(tie["probability"]))
     assert models.decode(tie).first().class_name == "15 to 24"
+
+
+def test_activations_per_account_uses_the_newest_account_line(spark):
+    from quill.operators import accounts as acc
+
+    # Made-up account export lines for the test.
+    content = "42,a,,Old,Name,s,c,st,1,p,c,2020-01-01 00:00:00\n42,a,,New,Name,s,c,st,1,p,c,2024-01-01 00:00:00\n7,a,,Sev,En,s,c,st,1,p,c,\n"
+    current = acc.latest_accounts(acc.parse_accounts(spark.createDataFrame([("a.csv", content)], "path string, content string")).valid)
+    extra = spark.createDataFrame(
+        [("more.xml", "<a><activation><account-number>42</account-number><model>Miro &amp; Co</model></activation>"
+                      "<activation><account-number>99</account-number><model>Z</model></activation></a>")],
+        "path string, content string",
+    )
+    records = activations.activation_records(docs(spark).unionByName(extra))
+    got = {r.account_id: (r.first_name, r.activations, r.models) for r in activations.activations_per_account(records, current).collect()}
+    assert got == {42: ("New", 2, ["Miro & Co"]), 7: ("Sev", 1, ["A<B two"])}
