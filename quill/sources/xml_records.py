@@ -9,12 +9,18 @@ everything after the parse is ordinary column work.
 
 from __future__ import annotations
 
+import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Functions here run inside Python workers; shipping them by value means executors
+# need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_SCHEMA = (
     "path string, well_formed boolean, position int, account string, model string, "
     "timestamp string, type string"
