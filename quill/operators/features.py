@@ -148,3 +148,9 @@ def posts_without_vectors(token_arrays: DataFrame, embeddings: DataFrame) -> Dat
     """Original posts none of whose tokens has a dictionary vector."""
     missing = token_arrays.join(embeddings.select("statusID"), "statusID", "left_anti")
     return missing.select("statusID", "user", F.size("tokens").cast("int").alias("tokens"))
+
+
+def widen_vector(df: DataFrame, col: str, dim: int, prefix: str = "e") -> DataFrame:
+    """Spread an array column over ``dim`` columns ``e0 … e{dim-1}`` (for export to wide formats)."""
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, *[F.get(F.col(col), i).alias(f"{prefix}{i}") for i in range(dim)])
