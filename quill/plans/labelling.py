@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quill.operators import labelling as ops
 from quill.operators.posts import original_latest
@@ -81,5 +80,3 @@ def conflicting_self_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.corpus_label_counts(corpus(spark, tables_dir))
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

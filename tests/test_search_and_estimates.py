@@ -1,7 +1,5 @@
 """Neighbour search against brute force, and estimates against exact answers."""
 
-import math
-import os
 import random
 
 import numpy as np
