@@ -92,3 +92,25 @@ def daily_status(valid: DataFrame) -> DataFrame:
     return valid.groupBy(F.to_date("ts").alias("day"), "manufacturer").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("device_id").alias("devices")
     )
+
+
+def rejects_by_file(analysed_lines: DataFrame) -> DataFrame:
+    """Per source file and reason: rejected lines and their share of the file's lines.
+
+    One aggregation counts every reason at once per file (the reasons are a
+    fixed list), so the table is scanned and shuffled once.
+    """
+    counts = analysed_lines.groupBy("device_file").agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(F.col("reason") == r).alias(f"_{r}") for r in REASONS],
+    )
+    per_reason = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(f"_{r}").alias("lines")) for r in REASONS])
+    rows = counts.select("device_file", "_total", F.inline(per_reason))
+    return rows.where(F.col("lines") > 0).select(
+        "device_file", "reason", "lines", (F.col("lines") / F.col("_total")).alias("share")
+    )
+
+
+def analyse(lines: DataFrame) -> DataFrame:
+    """Input rows with the first failing rule in ``reason`` (null when the line is clean)."""
+    return _analyse(lines).select(*lines.columns, "reason")

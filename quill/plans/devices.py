@@ -27,3 +27,8 @@ def device_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many clean status records, and from how many devices, each manufacturer sent per day."""
     return ops.daily_status(ops.clean_device_lines(read_table(spark, tables_dir, "device_lines")).valid)
+
+
+def device_rejects_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which source files send lines that cannot be cleaned, why, and what share of their lines."""
+    return ops.rejects_by_file(ops.analyse(read_table(spark, tables_dir, "device_lines")))
