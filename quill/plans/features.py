@@ -27,11 +27,21 @@ def dictionary(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM) -> D
     return ops.parse_word_vectors(read_table(spark, tables_dir, "vector_lines"), dim).valid
 
 
-def inputs(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM) -> FeatureInputs:
+def inputs(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM, materialise: bool = False) -> FeatureInputs:
+    """Posts, tokens, dictionary, embeddings and counts as plans.
+
+    With ``materialise`` the embeddings are computed once and written as a
+    Parquet table under the session's checkpoint folder, for jobs that use
+    them in more than one action.
+    """
     originals = original_latest(read_table(spark, tables_dir, "posts"))
     token_arrays = ops.post_token_arrays(originals)
     vectors = dictionary(spark, tables_dir, dim)
     embeddings = ops.mean_embeddings(token_arrays, vectors)
+    if materialise:
+        path = new_work_dir(spark, "post_embeddings")
+        embeddings.write.mode("errorifexists").parquet(path)
+        embeddings = spark.read.parquet(path)
     counts = ops.count_columns(originals)
     return FeatureInputs(originals, token_arrays, vectors, embeddings, counts)
 
@@ -72,14 +82,18 @@ def count_feature_stats(spark: SparkSession, tables_dir: str, out_path: str | No
 
 
 def standardized_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fi = inputs(spark, tables_dir)
+    fi = inputs(spark, tables_dir, materialise=True)
     pop = population(fi)
     return ops.standardize(pop, ops.collect_stats(ops.fit_stats(pop)))
 
 
-def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lazy plan of the feature vectors, scaled over all original posts with an embedding."""
-    fi = inputs(spark, tables_dir)
+def feature_table(spark: SparkSession, tables_dir: str, fi: FeatureInputs | None = None) -> DataFrame:
+    """The feature vectors, scaled over all original posts with an embedding.
+
+    Fitting the scale is an action; the embeddings it reads are written
+    first so building the vectors does not recompute them.
+    """
+    fi = fi or inputs(spark, tables_dir, materialise=True)
     pop = population(fi)
     return ops.assemble(ops.standardize(pop, ops.collect_stats(ops.fit_stats(pop))), fi.embeddings)
 
