@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quill.operators import features as ops
 from quill.operators.posts import original_latest
 from quill.session import new_work_dir
+from quill.sources.state import read_features, read_stats, write_features, write_stats
 from quill.sources.tables import read_table
 
 #: Width of the word vectors in the dictionary table.
@@ -77,8 +78,8 @@ def count_feature_stats(spark: SparkSession, tables_dir: str, out_path: str | No
     """Statistics of the nine counts over posts with an embedding, stored as a table."""
     stats = ops.fit_stats(population(inputs(spark, tables_dir)))
     out_path = out_path or new_work_dir(spark, "count_stats")
-    stats.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    write_stats(stats, out_path)
+    return read_stats(spark, out_path)
 
 
 def standardized_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +103,8 @@ def post_features(spark: SparkSession, tables_dir: str, out_path: str | None = N
     """One 109-value feature vector per original post with an embedding, stored for search."""
     features = feature_table(spark, tables_dir)
     out_path = out_path or new_work_dir(spark, "post_features")
-    features.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    write_features(features, out_path)
+    return read_features(spark, out_path)
 
 
 def posts_without_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
