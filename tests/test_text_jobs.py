@@ -4,6 +4,7 @@ import datetime as dt
 import xml.dom.minidom
 
 import pytest
+from pyspark.sql import functions as F
 
 from quill.operators import activations, features, labelling, models
 from quill.sources.tables import SCHEMAS
@@ -190,3 +191,26 @@ def test_activations_per_account_uses_the_newest_account_line(spark):
     records = activations.activation_records(docs(spark).unionByName(extra))
     got = {r.account_id: (r.first_name, r.activations, r.models) for r in activations.activations_per_account(records, current).collect()}
     assert got == {42: ("New", 2, ["Miro & Co"]), 7: ("Sev", 1, ["A<B two"])}
+
+
+def test_class_indices_at_band_edges(spark):
+    rows = [(1, "age", 15), (2, "age", 24), (3, "age", 25), (4, "age", 54), (5, "gender", 1), (6, "personality", 2), (7, "personality", 11)]
+    df = spark.createDataFrame(rows, "statusID bigint, task string, category int")
+    labels = {r.statusID: r.label for r in df.withColumn("label", models.class_index(df["task"], df["category"])).collect()}
+    assert labels == {1: 0, 2: 0, 3: 1, 4: 3, 5: 1, 6: 0, 7: 9}
+    tasks = {c: labelling.task_of(F.lit(c)) for c in (14, 55, -1, 12)}
+    got = spark.range(1).select(*[v.alias(f"c{k}") for k, v in tasks.items()]).first()
+    assert all(x is None for x in got)
+
+
+def test_scaling_statistics_come_from_training_posts_only(spark):
+    from quill.operators import training
+
+    cols = ", ".join(f"{c} bigint" for c in features.COUNT_FEATURES)
+    counts = spark.createDataFrame([(1, *[10] * 9), (2, *[20] * 9), (3, *[1000] * 9)], f"statusID bigint, {cols}")
+    emb = spark.createDataFrame([(1, [0.5]), (2, [0.5]), (3, [0.5])], "statusID bigint, embedding array<double>")
+    split = spark.createDataFrame([(1, True), (2, True), (3, False)], "statusID bigint, is_train boolean")
+    _, values, scaled = training.training_features(counts, emb, split)
+    assert values["favoriteCount"] == (15.0, 5.0)
+    got = {r.statusID: r.features[0] for r in scaled.collect()}
+    assert got == {1: -1.0, 2: 1.0, 3: pytest.approx(197.0)}
