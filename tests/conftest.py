@@ -1,3 +1,5 @@
+"""Shared fixtures: one local session, the small and odd table folders, scratch folders."""
+
 import os
 import tempfile
 
