@@ -171,3 +171,20 @@ def approx_line_length_quantiles(
     )
     paired = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("quantile"), F.col("v").alias("length"))
     return sketch.select(F.inline(paired)).select(F.col("quantile").cast("double"), F.col("length").cast("int"))
+
+
+def request_time(line) -> F.Column:
+    """The request time written between '[' and ']' (dd/MMM/yyyy:HH:mm:ss with a zone offset)."""
+    text = F.regexp_extract(line, r"\[([^\]]*)\]", 1)
+    return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def hourly_requests(valid_lines: DataFrame) -> DataFrame:
+    """Valid requests per hour of request time (lines without a readable time are left out)."""
+    timed = valid_lines.select(request_time(F.col("line")).alias("ts")).where(F.col("ts").isNotNull())
+    return timed.groupBy(F.window("ts", "1 hour").start.alias("hour_start")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """Input rows whose user token parses, unchanged."""
+    return _tokens(lines).where(F.col("_user_id").isNotNull()).select(*lines.columns)

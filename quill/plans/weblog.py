@@ -79,3 +79,8 @@ def approx_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_line_length_quantiles(_lines(spark, tables_dir))
+
+
+def hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests per hour of the time written in each line."""
+    return ops.hourly_requests(ops.valid_lines(_lines(spark, tables_dir)))
