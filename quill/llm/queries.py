@@ -69,7 +69,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token shards in training order; returns where each sequence lies."""
-    ranks = token_shards.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    ranks = token_shards.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     path = new_work_dir(spark, "token_shards")
     return token_shards.write_shards(read_table(spark, tables_dir, "documents"), ranks, path)
 

@@ -10,7 +10,7 @@ fixed-stride records, so a reader resumes at any slot by seeking to
 from __future__ import annotations
 
 import base64
-import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +23,6 @@ from quill.llm.hashing import BASE, mix
 from quill.session import new_work_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space before a space: only there do pieces depend on more than one word.
-SPACES = re.compile(r"\s ")
-#: Words whose ids a worker keeps at most.
-KEPT_WORDS = 300_000
 ROUNDS = 4
 
 
@@ -36,30 +32,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
-class WordIds(dict):
-    """Ids of words as bytes of 16-bit numbers; a word is encoded when first met."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        import tiktoken
-
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids = np.array(self.encoding.encode_ordinary(word), "<u2").tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text. No piece goes on from a word into the space after it, so words are encoded alone."""
-        if SPACES.search(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + w] for w in rest])
-
-
 def permute(x: np.ndarray, half: int, key: int) -> np.ndarray:
     """Feistel network over numbers of ``2 * half`` bits: one to one whatever the round function."""
     low = np.uint64((1 << half) - 1)
@@ -106,10 +78,13 @@ def write_shards(
     shared = spark.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, stride = WordIds(shared.value), 2 * length
+        import tiktoken
+
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        stride = 2 * length
         for batch in batches:
             for doc, text in zip(batch.column("id"), batch.column("text")):
-                ids = words.encode(text.as_py())
+                ids = array("H", encoding.encode_ordinary(text.as_py())).tobytes()
                 starts = range(0, len(ids), stride)
                 blocks = [ids[s : s + stride] for s in starts]
                 sizes = [len(b) // 2 for b in blocks]
