@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,21 +24,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: How vocabularies write a space.
 SPACE = "▁"
 #: A word with the white space before it; line ends stand alone.
-WORDS = re.compile(rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-KEPT_WORDS = 200_000
+WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
+KEPT_WORDS = 400_000
 #: Score of a byte piece: below any piece of a vocabulary.
 UNKNOWN = -25.0
 
 
 @dataclass
 class Vocabulary:
-    """Pieces with id and score, and the ids of the 256 byte pieces that stand in for unknown characters."""
+    """Pieces with score and id, and the ids of the 256 byte pieces that stand in for unknown characters.
 
-    pieces: dict[str, tuple[int, float]]
+    ``pieces`` also holds every beginning of a piece, without an id if it is none itself, so that a search
+    along a text ends as soon as no piece can follow.
+    """
+
+    pieces: dict[str, tuple[float, tuple[int, ...]]]
     byte_ids: list[int]
-    longest: int
+
+    def spell(self, character: str) -> tuple[float, tuple[int, ...]]:
+        """An unknown character in bytes."""
+        ids = tuple(self.byte_ids[b] for b in character.encode("utf-8", "surrogatepass"))
+        return UNKNOWN * len(ids), ids
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -54,28 +64,65 @@ def read_vocabulary(path: str) -> Vocabulary:
     scores = {i: model.get_score(i) for i in plain}
     if all(s == int(s) for s in scores.values()):
         scores = {i: -math.log(2 - s) for i, s in scores.items()}
-    pieces = {model.id_to_piece(i): (i, s) for i, s in scores.items()}
-    if any(re.search(rf"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in pieces):
+    return vocabulary_of({model.id_to_piece(i).replace(SPACE, " "): (s, (i,)) for i, s in scores.items()}, sorted(i for i in ids if model.is_byte(i)), path)
+
+
+def vocabulary_of(pieces: dict[str, tuple[float, tuple[int, ...]]], byte_ids: list[int], path: str = "vocabulary") -> Vocabulary:
+    if any(re.search(r"[^ ] |.\n|\n.", p, re.S) for p in pieces):
         raise ValueError(f"{path}: a piece crosses a word's end")
-    return Vocabulary(pieces, sorted(i for i in ids if model.is_byte(i)), max(map(len, pieces)))
+    begun = {p[:n]: (0.0, ()) for p in pieces for n in range(1, len(p))}
+    vocabulary = Vocabulary(begun | pieces, byte_ids)
+    # a character that only begins pieces can also stand alone, in bytes
+    vocabulary.pieces.update({c: vocabulary.spell(c) for c, (_, ids) in begun.items() if len(c) == 1 and c not in pieces})
+    return vocabulary
+
+
+def pieces_at(word: str, start: int, vocabulary: Vocabulary) -> Iterator[tuple[int, float, tuple[int, ...]]]:
+    """Pieces that start at a position: end, score and ids."""
+    end, found = start + 1, vocabulary.pieces.get(word[start]) or vocabulary.spell(word[start])
+    while found:
+        if found[1]:
+            yield end, *found
+        end += 1
+        found = vocabulary.pieces.get(word[start:end]) if end <= len(word) else None
+
+
+def two_best(word: str, vocabulary: Vocabulary) -> tuple[list[int], float, float]:
+    """Forward Viterbi pass: the best segmentation's ids, its score, and the second best score."""
+    get, size = vocabulary.pieces.get, len(word)
+    best, second, last = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [(0, ())] * (size + 1)
+    for start in range(size):
+        first, other, end = best[start], second[start], start + 1
+        found = get(word[start]) or vocabulary.spell(word[start])
+        while found:
+            if found[1]:
+                score = first + found[0]
+                if score > best[end]:
+                    second[end] = max(best[end], other + found[0])
+                    best[end], last[end] = score, (start, found[1])
+                elif score > second[end]:
+                    second[end] = score
+            end += 1
+            found = get(word[start:end]) if end <= size else None
+    path, end = [], size
+    while end:
+        end, ids = last[end]
+        path.append(ids)
+    return [i for ids in reversed(path) for i in ids], best[size], second[size]
 
 
 def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``n`` best segmentations of a word: score and piece ids, best first, ties to smaller ids."""
-    pieces, size = vocabulary.pieces, len(word)
+    """The ``n`` best segmentations of a word: score and piece ids, best first, ties to smaller ids.
+
+    A* from the end: what is left to the start is known exactly from a forward Viterbi pass.
+    """
+    size = len(word)
     best = [0.0] + [-math.inf] * size
     edges: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
     for start in range(size):
-        for end in range(start + 1, min(size, start + vocabulary.longest) + 1):
-            if piece := pieces.get(word[start:end]):
-                edges[end].append((start, piece[1], piece[:1]))
-                if best[start] + piece[1] > best[end]:
-                    best[end] = best[start] + piece[1]
-        if word[start] not in pieces:
-            # an unknown character is spelled in bytes
-            raw = tuple(vocabulary.byte_ids[b] for b in word[start].encode("utf-8", "surrogatepass"))
-            edges[start + 1].append((start, UNKNOWN * len(raw), raw))
-            best[start + 1] = max(best[start + 1], best[start] + UNKNOWN * len(raw))
+        for end, gain, ids in pieces_at(word, start, vocabulary):
+            edges[end].append((start, gain, ids))
+            best[end] = max(best[end], best[start] + gain)
     found, queue = [], [(-best[size], (), size, 0.0)]
     while queue and len(found) < n:
         _, ids, end, score = heapq.heappop(queue)
@@ -88,16 +135,16 @@ def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, tuple
 
 
 class Words(dict):
-    """Each word's best ids (as bytes), their score, and how much worse its other segmentations are."""
+    """Each word's best ids (as bytes), their score, and how much worse its second best segmentation is."""
 
     def __init__(self, vocabulary: Vocabulary, n: int):
         self.vocabulary, self.n = vocabulary, n
 
-    def __missing__(self, word: str) -> tuple[bytes, float, list[tuple[float, tuple[int, ...]]]]:
+    def __missing__(self, word: str) -> tuple[bytes, float, float]:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        (score, ids), *others = n_best(word, self.vocabulary, self.n)
-        entry = np.array(ids, "<i4").tobytes(), score, [(score - s, i) for s, i in others]
+        ids, score, second = two_best(word, self.vocabulary)
+        entry = array("i", ids).tobytes(), score, score - second
         if len(word) <= 64:
             self[word] = entry
         return entry
@@ -105,18 +152,20 @@ class Words(dict):
     def encode(self, text: str) -> tuple[np.ndarray, list[tuple[float, list[tuple[int, tuple[int, ...]]]]]]:
         """Best ids of a text, and its ``n`` best segmentations as score and changed words.
 
-        A segmentation among the n best changes only words among those n - 1 whose next best costs least:
-        any other change could be swapped for each of these.
+        A segmentation among the n best changes only words among those n - 1 whose second best costs least:
+        any other change could be swapped for each of these. Only these words are searched further.
         """
-        entries = [self[w] for w in WORDS.findall(SPACE + text.replace(" ", SPACE))] if text else []
-        ids = np.frombuffer(b"".join([e[0] for e in entries]), "<i4")
-        score = math.fsum([e[1] for e in entries])
-        options = [(e[2][0][0], i) for i, e in enumerate(entries) if e[2]] if self.n > 1 else []
-        plans: list[tuple[float, list]] = [(0.0, [])]
-        for _, i in heapq.nsmallest(self.n - 1, options):
-            changed = [(loss + more, [*plan, (i, own)]) for loss, plan in plans for more, own in entries[i][2]]
+        if not text:
+            return np.zeros(0, np.int32), [(0.0, [])]
+        words = WORDS.findall(" " + text)
+        ids, scores, losses = zip(*map(self.__getitem__, words))
+        score, plans = math.fsum(scores), [(0.0, [])]
+        losses = np.array(losses)
+        for i in np.sort(np.argpartition(losses, self.n - 1)[: self.n - 1] if self.n <= len(losses) else np.arange(len(losses))):
+            (top, _), *others = n_best(words[i], self.vocabulary, self.n)
+            changed = [(loss + top - s, [*plan, (int(i), own)]) for loss, plan in plans for s, own in others]
             plans = heapq.nsmallest(self.n, plans + changed, key=lambda p: p[0])
-        return ids, [(score - loss, plan) for loss, plan in plans]
+        return np.frombuffer(b"".join(ids), np.int32), [(score - loss, plan) for loss, plan in plans]
 
 
 def decode(ids: list[int], pieces: dict[int, str], byte_ids: list[int]) -> str:
@@ -124,7 +173,7 @@ def decode(ids: list[int], pieces: dict[int, str], byte_ids: list[int]) -> str:
     first, out = byte_ids[0], bytearray()
     for i in ids:
         out += pieces[i].encode("utf-8", "surrogatepass") if i in pieces else bytes([i - first])
-    return out.decode("utf-8", "surrogatepass").replace(SPACE, " ")[1:]
+    return out.decode("utf-8", "surrogatepass")[1:]
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, n: int = 4, text_col: str = "text") -> DataFrame:
