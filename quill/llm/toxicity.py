@@ -45,15 +45,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_link(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
     """Logistic regression with a ridge penalty by Newton's method; a constant last, which is not penalised."""
-    x = np.column_stack([x, np.ones(len(x))])
+    x = np.column_stack([x, np.ones(len(x), x.dtype)])
     w = np.zeros(x.shape[1])
     rate = (y.sum() + 0.5) / (len(y) + 1)
     w[-1] = np.log(rate / (1 - rate))
     penalty = np.full(len(w), ridge)
     penalty[-1] = 1e-6
     for _ in range(steps if 0 < y.sum() < len(y) else 0):
-        p = sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
+        p = sigmoid(x @ w.astype(x.dtype))
+        spread = (x * (p * (1 - p))[:, None]).T @ x
+        step = np.linalg.solve(spread + np.diag(penalty), x.T @ (y - p).astype(x.dtype) - penalty * w)
         w += step
         if np.abs(step).max() < 1e-4:
             break
@@ -77,11 +78,11 @@ def fit_chain(x: np.ndarray, y: np.ndarray, folds: np.ndarray, categories: list[
     """Fit one link per column of ``y``; ``folds`` numbers the fold of each row."""
     chain = Chain(categories, terms, [], [])
     for c in range(len(categories)):
-        p = np.zeros(len(x))
+        p = np.zeros(len(x), x.dtype)
         for fold in np.unique(folds):
             held = folds == fold
             w = fit_link(x[~held], y[~held, c])
-            p[held] = sigmoid(x[held] @ w[:-1] + w[-1])
+            p[held] = sigmoid(x[held] @ w[:-1].astype(x.dtype) + w[-1])
         chain.links.append(fit_link(x, y[:, c]))
         chain.thresholds.append(best_threshold(p, y[:, c]))
         x = np.column_stack([x, p])
@@ -127,7 +128,7 @@ def train_chain(
     index = {t: i for i, t in enumerate(sorted(picked))}
     held = F.array_intersect("terms", F.array(*map(F.lit, index)).cast("array<string>"))
     data = rows.select("id", *(f"y{i}" for i in range(len(categories))), held.alias("terms")).orderBy("id").collect()
-    x = np.zeros((len(data), len(index)))
+    x = np.zeros((len(data), len(index)), np.float32)
     for r, row in enumerate(data):
         x[r, [index[t] for t in row["terms"]]] = 1
     y = np.array([[row[f"y{i}"] for i in range(len(categories))] for row in data]).reshape(len(data), len(categories))
