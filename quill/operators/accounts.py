@@ -116,12 +116,13 @@ def latest_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def merge_current(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` into ``stored`` keyed by account_id; older rows never win."""
+    """Upsert ``incoming`` into ``stored`` keyed by account_id; a row replaces the stored one unless it is older."""
     if stored is None:
         return incoming
-    both = stored.select(*incoming.columns).unionByName(incoming)
+    kept = stored.select(*incoming.columns, F.lit(0).alias("_new"))
+    both = kept.unionByName(incoming.withColumn("_new", F.lit(1)))
     order = F.struct(
-        F.col("modified").isNotNull().alias("has_modified"), "modified", "path",
+        F.col("modified").isNotNull().alias("has_modified"), "modified", "_new", "path",
         "first_name", "last_name", "postal_code",
     )
     best = both.groupBy("account_id").agg(F.max_by(F.struct(*incoming.columns), order).alias("r"))

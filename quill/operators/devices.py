@@ -78,7 +78,7 @@ def device_text(valid: DataFrame) -> DataFrame:
     return valid.select(
         F.concat_ws(
             ",",
-            F.date_format("ts", "yyyy-MM-dd HH:mm:ss"),
+            F.col("ts").cast("string"),
             "manufacturer",
             "device_id",
             F.col("latitude").cast("string"),

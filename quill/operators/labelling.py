@@ -41,9 +41,6 @@ LEADING_WORD = rf"\A{WORD_CHAR}*"
 
 TASKS = (("age", 15, 54), ("gender", 0, 1), ("personality", 2, 11))
 
-#: Largest lexicon that is broadcast to every task; larger ones are shuffled.
-MAX_BROADCAST_TERMS = 100_000
-
 
 def task_of(category) -> F.Column:
     expr = None
@@ -99,8 +96,6 @@ def personality_labels(originals: DataFrame, terms: DataFrame) -> DataFrame:
     )
     candidates = tails.unionByName(after_feeling).withColumn("key", F.regexp_extract("tail", LEADING_WORD, 0))
     lexicon = terms.select("term", "category", F.regexp_extract("term", LEADING_WORD, 0).alias("key"))
-    if terms.count() <= MAX_BROADCAST_TERMS:
-        lexicon = F.broadcast(lexicon)
     joined = candidates.join(lexicon, "key")
     after = F.substring(F.col("tail"), F.length("term") + 1, 1)
     matched = joined.where(F.col("tail").startswith(F.col("term")) & ((after == "") | ~after.rlike(WORD_CHAR)))

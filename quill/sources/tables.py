@@ -42,19 +42,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one raw table as a file stream.
 
     New part files dropped into the table are picked up by later micro-batches;
-    ``files_per_batch`` bounds each batch. The folder is scanned with a name
+    ``files_per_batch`` bounds each batch; without it a batch takes all new files. The folder is scanned with a name
     filter, so a table stored as a single file streams as well as a folder of
     part files does.
     """
-    reader = (
-        spark.readStream.format("parquet")
-        .schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-    )
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(tables_dir, name)
     if _is_directory(spark, path):
         return reader.load(path)

@@ -37,8 +37,13 @@ def _parse(content):
         return None
 
 
-def _child_text(element, tag: str) -> str:
-    return "".join("".join(child.itertext()) for child in element if child.tag == tag)
+def _named(elements, name: str) -> list:
+    """Elements with a local name, whatever their namespace."""
+    return [e for e in elements if e.tag.rpartition("}")[2] == name]
+
+
+def _child_text(element, name: str) -> str:
+    return "".join("".join(child.itertext()) for child in _named(element, name))
 
 
 def _record_rows(batches: Iterator[pd.DataFrame], row_tag: str, fields: tuple[str, str]) -> Iterator[pd.DataFrame]:
@@ -50,7 +55,7 @@ def _record_rows(batches: Iterator[pd.DataFrame], row_tag: str, fields: tuple[st
             if root is None:
                 rows.append((path, False, None, None, None, None, None))
                 continue
-            for position, element in enumerate(root.iter(row_tag), start=1):
+            for position, element in enumerate(_named(root.iter(), row_tag), start=1):
                 rows.append(
                     (
                         path,
@@ -70,7 +75,7 @@ def _check_rows(batches: Iterator[pd.DataFrame], row_tag: str) -> Iterator[pd.Da
         rows = []
         for path, content in zip(batch["path"], batch["content"]):
             root = _parse(content)
-            rows.append((path, root is not None, 0 if root is None else sum(1 for _ in root.iter(row_tag))))
+            rows.append((path, root is not None, 0 if root is None else len(_named(root.iter(), row_tag))))
         yield pd.DataFrame(rows, columns=["path", "well_formed", "activations"])
 
 

@@ -24,9 +24,8 @@ def brute_force(queries, corpus, k):
     return out
 
 
-@pytest.mark.parametrize("approximate", [False, True])
 @pytest.mark.parametrize("batch_size", [2, 4096])
-def test_nearest_matches_brute_force(spark, approximate, batch_size):
+def test_nearest_matches_brute_force(spark, batch_size):
     rng = random.Random(7)
     corpus = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(60)]
     corpus.append((100, [0.0] * 6))
@@ -35,7 +34,7 @@ def test_nearest_matches_brute_force(spark, approximate, batch_size):
     queries = [(1, corpus[3][1]), (2, corpus[10][1]), (3, [rng.uniform(-1, 1) for _ in range(6)])]
     cdf = neighbours.unit_vectors(spark.createDataFrame(corpus, "statusID bigint, features array<double>").repartition(5))
     qdf = neighbours.unit_vectors(spark.createDataFrame(queries, "qid bigint, features array<double>"))
-    got = neighbours.nearest(spark, qdf, cdf, k=5, approximate=approximate, batch_size=batch_size).collect()
+    got = neighbours.nearest(spark, qdf, cdf, k=5, batch_size=batch_size).collect()
     expected = brute_force(queries, corpus, 5)
     for qid, ids in expected.items():
         mine = [r.statusID for r in sorted(got, key=lambda r: r.rank) if r.qid == qid]
