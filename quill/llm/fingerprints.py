@@ -112,6 +112,7 @@ def in_runs(documents: DataFrame, runs: int) -> DataFrame:
     Cut points are quantiles of the ids, so runs are even however the ids are spread.
     """
     cuts = sorted(set(documents.approxQuantile("doc", [i / runs for i in range(1, runs)], 0.1 / runs)))
+    cuts = cuts or [0.0]
     splits = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="number", outputCol="interval")
     rows = splits.transform(documents.withColumn("number", F.col("doc").cast("double")))
     # the highest ids come first
@@ -119,7 +120,9 @@ def in_runs(documents: DataFrame, runs: int) -> DataFrame:
     # one row per run: its first document also closes the run before it, that of the first run closes the last
     heads = sorted(rows.groupBy("run").agg(F.max("doc")).collect())
     closes = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
-    pairs = F.create_map(*(F.lit(x) for kv in closes.items() for x in kv)) if closes else F.lit(None)
+    if not closes:
+        return rows
+    pairs = F.create_map(*(F.lit(x) for kv in closes.items() for x in kv))
     copies = rows.where(F.col("doc").isin(list(closes))).withColumn("run", F.element_at(pairs, F.col("doc"))).withColumn("edge", F.lit(True))
     return rows.unionByName(copies)
 

@@ -127,7 +127,8 @@ def train_chain(
         picked |= {r["term"] for r in best.select("term").collect()}
     index = {t: i for i, t in enumerate(sorted(picked))}
     held = F.array_intersect("terms", F.array(*map(F.lit, index)).cast("array<string>"))
-    data = rows.select("id", *(f"y{i}" for i in range(len(categories))), held.alias("terms")).orderBy("id").collect()
+    data = rows.select("id", *(f"y{i}" for i in range(len(categories))), held.alias("terms")).orderBy(F.xxhash64("id"), "id").collect()
+    # rows lie in the order of a hash, so taking folds in turn follows no pattern of the ids
     x = np.zeros((len(data), len(index)), np.float32)
     for r, row in enumerate(data):
         x[r, [index[t] for t in row["terms"]]] = 1
