@@ -35,19 +35,18 @@ UNKNOWN = -25.0
 
 @dataclass
 class Vocabulary:
-    """Pieces with score and id, and the ids of the 256 byte pieces that stand in for unknown characters.
+    """Pieces as a tree by character, and the ids of the 256 byte pieces that stand in for unknown characters.
 
-    ``pieces`` also holds every beginning of a piece, without an id if it is none itself, so that a search
-    along a text ends as soon as no piece can follow.
+    A node holds the score and ids of the piece that ends there (no ids if none does) and the nodes after it.
     """
 
-    pieces: dict[str, tuple[float, tuple[int, ...]]]
+    tree: dict[str, tuple]
     byte_ids: list[int]
 
-    def spell(self, character: str) -> tuple[float, tuple[int, ...]]:
-        """An unknown character in bytes."""
+    def spelled(self, character: str) -> tuple:
+        """The node of an unknown character: its bytes."""
         ids = tuple(self.byte_ids[b] for b in character.encode("utf-8", "surrogatepass"))
-        return UNKNOWN * len(ids), ids
+        return UNKNOWN * len(ids), ids, {}
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -70,40 +69,53 @@ def read_vocabulary(path: str) -> Vocabulary:
 def vocabulary_of(pieces: dict[str, tuple[float, tuple[int, ...]]], byte_ids: list[int], path: str = "vocabulary") -> Vocabulary:
     if any(re.search(r"[^ ] |.\n|\n.", p, re.S) for p in pieces):
         raise ValueError(f"{path}: a piece crosses a word's end")
-    begun = {p[:n]: (0.0, ()) for p in pieces for n in range(1, len(p))}
-    vocabulary = Vocabulary(begun | pieces, byte_ids)
-    # a character that only begins pieces can also stand alone, in bytes
-    vocabulary.pieces.update({c: vocabulary.spell(c) for c, (_, ids) in begun.items() if len(c) == 1 and c not in pieces})
+    vocabulary = Vocabulary({}, byte_ids)
+    # shorter pieces first, so that a node is complete before others hang on it
+    for piece in sorted(pieces, key=len):
+        nodes = vocabulary.tree
+        for n, character in enumerate(piece[:-1]):
+            if character not in nodes:
+                # a character that only begins pieces can also stand alone, in bytes
+                nodes[character] = (0.0, (), {}) if n else vocabulary.spelled(character)
+            nodes = nodes[character][2]
+        nodes[piece[-1]] = (*pieces[piece], {})
     return vocabulary
 
 
 def pieces_at(word: str, start: int, vocabulary: Vocabulary) -> Iterator[tuple[int, float, tuple[int, ...]]]:
     """Pieces that start at a position: end, score and ids."""
-    end, found = start + 1, vocabulary.pieces.get(word[start]) or vocabulary.spell(word[start])
-    while found:
-        if found[1]:
-            yield end, *found
+    node, end = vocabulary.tree.get(word[start]) or vocabulary.spelled(word[start]), start + 1
+    while node:
+        if node[1]:
+            yield end, *node[:2]
+        node = node[2].get(word[end]) if end < len(word) else None
         end += 1
-        found = vocabulary.pieces.get(word[start:end]) if end <= len(word) else None
 
 
 def two_best(word: str, vocabulary: Vocabulary) -> tuple[list[int], float, float]:
-    """Forward Viterbi pass: the best segmentation's ids, its score, and the second best score."""
-    get, size = vocabulary.pieces.get, len(word)
+    """Forward Viterbi pass: the best segmentation's ids, its score, and the second best score.
+
+    Written out without :func:`pieces_at`, as most of the time of an encoding is spent here.
+    """
+    begin, size = vocabulary.tree.get, len(word)
     best, second, last = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [(0, ())] * (size + 1)
     for start in range(size):
-        first, other, end = best[start], second[start], start + 1
-        found = get(word[start]) or vocabulary.spell(word[start])
-        while found:
-            if found[1]:
-                score = first + found[0]
-                if score > best[end]:
-                    second[end] = max(best[end], other + found[0])
-                    best[end], last[end] = score, (start, found[1])
+        first, end = best[start], start
+        node = begin(word[start]) or vocabulary.spelled(word[start])
+        while node:
+            end += 1
+            gain, ids, longer = node
+            if ids:
+                score, known = first + gain, best[end]
+                if score > known:
+                    other = second[start] + gain
+                    second[end] = known if known > other else other
+                    best[end], last[end] = score, (start, ids)
                 elif score > second[end]:
                     second[end] = score
-            end += 1
-            found = get(word[start:end]) if end <= size else None
+            if end == size:
+                break
+            node = longer.get(word[end])
     path, end = [], size
     while end:
         end, ids = last[end]
