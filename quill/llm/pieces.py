@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: A word with the white space before it; line ends stand alone.
 WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-KEPT_WORDS = 400_000
+#: Words that a task keeps, at about 300 bytes each.
+KEPT_WORDS = 1_000_000
 #: Score of a byte piece: below any piece of a vocabulary.
 UNKNOWN = -25.0
 

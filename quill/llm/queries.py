@@ -21,7 +21,7 @@ SITE_RULES = [
 ]
 
 #: What the toxicity chain predicts from the ``labels`` table, in order.
-CATEGORIES = {"poor": 1 - F.col("quality"), "toxic": F.col("toxic")}
+CATEGORIES = {"poor": "1 - quality", "toxic": "toxic"}
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

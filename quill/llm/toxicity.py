@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quill.session import new_work_dir
@@ -92,7 +92,7 @@ def fit_chain(x: np.ndarray, y: np.ndarray, folds: np.ndarray, categories: list[
 def train_chain(
     documents: DataFrame,
     labels: DataFrame,
-    categories: dict[str, Column],
+    categories: dict[str, str],
     sample: int = 20_000,
     n_terms: int = 250,
     folds: int = 5,
@@ -101,12 +101,12 @@ def train_chain(
 ) -> Chain:
     """Fit a chain on at most ``sample`` labelled documents, drawn by a hash of their id.
 
-    ``categories`` names the 0/1 columns to predict, in chain order, as expressions over ``labels``; rows
+    ``categories`` names the 0/1 columns to predict, in chain order, as SQL expressions over ``labels``; rows
     without a label are not used. Terms are the ``n_terms`` per category whose presence tells most.
     Without any labelled text every probability is 0.5 and nothing is flagged.
     """
     spark = documents.sparkSession
-    named = labels.select(F.col(id_col).alias("id"), *(c.cast("double").alias(f"y{i}") for i, c in enumerate(categories.values())))
+    named = labels.select(F.col(id_col).alias("id"), *(F.expr(c).cast("double").alias(f"y{i}") for i, c in enumerate(categories.values())))
     chosen = named.dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
     terms = F.udf(lambda text: sorted(text_terms(text)), "array<string>")
     path = new_work_dir(spark, "labelled_terms")

@@ -90,7 +90,7 @@ def test_chain_finds_toxic_words_in_texts_it_has_not_seen(spark):
         labels.append((i, int(not poor), int(toxic)))
     df = spark.createDataFrame(rows + [(900, None, "s", 1), (901, "", "s", 1)], SCHEMA)
     known = spark.createDataFrame(labels[:400] + labels[:3] + [(400, None, 1)], "doc_id long, quality int, toxic int")
-    categories = {"poor": 1 - F.col("quality"), "toxic": F.col("toxic")}
+    categories = {"poor": "1 - quality", "toxic": "toxic"}
     chain = toxicity.train_chain(df, known, categories)
     held = {r.doc_id: r.toxic for r in toxicity.score_texts(df, chain).where("doc_id >= 400").collect()}
     assert np.mean([held[i] == (i % 5 == 0) for i in range(400, 600)]) > 0.97
