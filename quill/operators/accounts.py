@@ -127,3 +127,23 @@ def merge_current(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     )
     best = both.groupBy("account_id").agg(F.max_by(F.struct(*incoming.columns), order).alias("r"))
     return best.select("r.*")
+
+
+def account_overview(current: DataFrame, requests: DataFrame, activations: DataFrame) -> DataFrame:
+    """One row per account with its web use and activations; inactive accounts have counts of 0.
+
+    Requests are combined per account and address before the shuffle, so distinct addresses cost no second pass.
+    """
+    web = (
+        requests.groupBy("user_id", "ip").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last"))
+        .groupBy(F.col("user_id").alias("account_id"))
+        .agg(F.sum("n").alias("requests"), F.count("ip").alias("ips"), F.max("last").alias("last_request_at"))
+    )
+    devices = activations.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("activations"), F.max("activated_at").alias("last_activated_at")
+    )
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return current.join(web, "account_id", "left").join(devices, "account_id", "left").select(
+        "account_id", "first_name", "last_name", "postal_code",
+        count("requests"), count("ips"), "last_request_at", count("activations"), "last_activated_at",
+    )

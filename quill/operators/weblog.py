@@ -179,6 +179,28 @@ def request_time(line) -> F.Column:
     return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """User, address as written and request time (null if unreadable) of every valid line."""
+    valid = _tokens(lines).where(F.col("_user_id").isNotNull())
+    return valid.select(F.col("_user_id").alias("user_id"), F.get("_tokens", 0).alias("ip"), request_time(F.col("line")).alias("ts"))
+
+
+def web_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's visits: requests without a pause of more than ``gap_seconds``.
+
+    Requests are counted per user and second first, so a user with a large share
+    of all requests sends at most one row per second to the ordering.
+    """
+    seconds = requests.where(F.col("ts").isNotNull()).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("user_id").orderBy("ts")
+    pause = F.unix_timestamp("ts") - F.unix_timestamp(F.lag("ts").over(in_order))
+    visits = seconds.withColumn("starts", F.coalesce(pause > gap_seconds, F.lit(True)).cast("int"))
+    visits = visits.withColumn("visit", F.sum("starts").over(in_order))
+    return visits.groupBy("user_id", "visit").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.sum("n").alias("requests")
+    ).drop("visit")
+
+
 def hourly_requests(valid_lines: DataFrame) -> DataFrame:
     """Valid requests per hour of request time (lines without a readable time are left out)."""
     timed = valid_lines.select(request_time(F.col("line")).alias("ts")).where(F.col("ts").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quill.operators import accounts as ops
-from quill.operators import weblog
+from quill.operators import activations, weblog
 from quill.session import new_work_dir
 from quill.sources.store import read_latest, write_next
 from quill.sources.tables import read_table
@@ -55,3 +55,12 @@ def account_current(spark: SparkSession, tables_dir: str, store_root: str | None
     parsed.rejects.write.mode("errorifexists").parquet(new_work_dir(spark, "account_rejects"))
     merged = ops.merge_current(read_latest(spark, store_root), ops.latest_accounts(parsed.valid))
     return spark.read.parquet(write_next(spark, store_root, merged))
+
+
+def account_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account holder with their requests and device activations."""
+    return ops.account_overview(
+        ops.latest_accounts(_accounts(spark, tables_dir)),
+        weblog.timed_requests(read_table(spark, tables_dir, "weblog_lines")),
+        activations.activation_records(read_table(spark, tables_dir, "activation_files")),
+    )

@@ -84,3 +84,8 @@ def approx_line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid requests per hour of the time written in each line."""
     return ops.hourly_requests(ops.valid_lines(_lines(spark, tables_dir)))
+
+
+def web_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each web user, separated by half an hour of silence."""
+    return ops.web_sessions(ops.timed_requests(read_table(spark, tables_dir, "weblog_lines")), gap_seconds)
