@@ -5,9 +5,10 @@ every prefix. These scores are exact estimates of what is left for an A* search
 that walks back from the end, so the search meets complete segmentations best
 first and opens only what belongs to the n best.
 
-No piece crosses from a letter into the white space after it, so a text's
-lattice falls apart into one per word. Words repeat, so each is searched once;
-the n best of a text follow from those of its words.
+No piece crosses from a letter into the white space after it, and in many
+vocabularies none joins letters to other characters. So a text's lattice falls
+apart into one per word. Words repeat, so each is searched once; the n best of
+a text follow from those of its words.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 
 #: How vocabularies write a space.
 SPACE = "▁"
-#: A word with the white space before it; line ends stand alone.
-WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-#: Words that a task keeps, at about 300 bytes each.
+#: Ways to cut a text into words, each with the white space before it; line ends stand alone. The first also
+#: parts letters from other characters. A vocabulary takes the first that none of its pieces crosses.
+CUTS = [r" *[^\W\d_¹²³]+| *(?:[^\w \n]|[\d_¹²³])+|\n| +", r"\n| +[^ \n]*|[^ \n]+"]
+#: Words that a worker keeps, at about 300 bytes each.
 KEPT_WORDS = 1_000_000
 #: Score of a byte piece: below any piece of a vocabulary.
 UNKNOWN = -25.0
@@ -38,11 +40,12 @@ UNKNOWN = -25.0
 class Vocabulary:
     """Pieces as a tree by character, and the ids of the 256 byte pieces that stand in for unknown characters.
 
-    A node holds the score and ids of the piece that ends there (no ids if none does) and the nodes after it.
+    ``words`` is the pattern that cuts texts for this vocabulary. A node holds the score and ids of the piece that ends there (no ids if none does) and the nodes after it.
     """
 
     tree: dict[str, tuple]
     byte_ids: list[int]
+    words: str
 
     def spelled(self, character: str) -> tuple:
         """The node of an unknown character: its bytes."""
@@ -68,9 +71,10 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 def vocabulary_of(pieces: dict[str, tuple[float, tuple[int, ...]]], byte_ids: list[int], path: str = "vocabulary") -> Vocabulary:
-    if any(re.search(r"[^ ] |.\n|\n.", p, re.S) for p in pieces):
+    fitting = [cut for cut in CUTS if all(re.fullmatch(cut, p) for p in pieces)]
+    if not fitting:
         raise ValueError(f"{path}: a piece crosses a word's end")
-    vocabulary = Vocabulary({}, byte_ids)
+    vocabulary = Vocabulary({}, byte_ids, fitting[0])
     # shorter pieces first, so that a node is complete before others hang on it
     for piece in sorted(pieces, key=len):
         nodes = vocabulary.tree
@@ -148,17 +152,24 @@ def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, tuple
 
 
 class Words(dict):
-    """Each word's best ids (as bytes), their score, and how much worse its second best segmentation is."""
+    """Each word's best ids (as bytes), their score, and how much worse its second best segmentation is.
+
+    Once half of the words to keep are known, they become the older half, which only words met again leave.
+    """
 
     def __init__(self, vocabulary: Vocabulary, n: int):
-        self.vocabulary, self.n = vocabulary, n
+        self.vocabulary, self.n, self.older = vocabulary, n, {}
+        self.cut = re.compile(vocabulary.words).findall
 
     def __missing__(self, word: str) -> tuple[bytes, float, float]:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids, score, second = two_best(word, self.vocabulary)
-        entry = array("i", ids).tobytes(), score, score - second
+        entry = self.older.get(word)
+        if entry is None:
+            ids, score, second = two_best(word, self.vocabulary)
+            entry = array("i", ids).tobytes(), score, score - second
         if len(word) <= 64:
+            if len(self) >= KEPT_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
             self[word] = entry
         return entry
 
@@ -170,7 +181,7 @@ class Words(dict):
         """
         if not text:
             return np.zeros(0, np.int32), [(0.0, [])]
-        words = WORDS.findall(" " + text)
+        words = self.cut(" " + text)
         ids, scores, losses = zip(*map(self.__getitem__, words))
         score, plans = math.fsum(scores), [(0.0, [])]
         losses = np.array(losses)
@@ -193,16 +204,20 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, n: int = 4, text_
     """``documents`` with ``piece_ids`` (the best segmentation), ``n_pieces`` and ``best``.
 
     ``best`` lists the ``n`` best segmentations, best first: ``score``, and ``changes`` against the first
-    one as word number and piece ids, so that a text is not stored n times. Texts are taken as written.
+    one as word number (words as the vocabulary cuts them) and piece ids, so that a text is not stored n times. Texts are taken as written.
     Null and empty texts have no pieces and one empty segmentation. Columns with these names are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    # a worker keeps a broadcast value between tasks, and with it the words that it has searched
+    shared = documents.sparkSession.sparkContext.broadcast((vars(vocabulary), {}))
     kept = documents.drop("piece_ids", "n_pieces", "best")
     change = pa.struct([("word", pa.int32()), ("piece_ids", pa.list_(pa.int32()))])
     best_type = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(Vocabulary(**shared.value), n)
+        parts, kept_words = shared.value
+        if "words" not in kept_words:
+            kept_words["words"] = Words(Vocabulary(**parts), n)
+        words = kept_words["words"]
         for whole in batches:
             # few rows at a time, as texts may be long
             for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):

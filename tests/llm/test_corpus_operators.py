@@ -215,6 +215,16 @@ def test_best_segmentations_and_round_trip(spark, docs):
     assert {r.doc_id: pieces.decode(r.piece_ids, by_id, vocabulary.byte_ids) for r in got} == texts
 
 
+def test_words_are_cut_where_no_piece_crosses():
+    text = " ab,,  c\n\n1x ²é_ "
+    parted = pieces.vocabulary_of({"ab": (-1.0, (300,)), ",,": (-1.0, (301,))}, list(range(256)))
+    joined = pieces.vocabulary_of({"ab": (-1.0, (300,)), "b,": (-1.0, (301,))}, list(range(256)))
+    assert pieces.Words(parted, 2).cut(text) == [" ab", ",,", "  c", "\n", "\n", "1", "x", " ²", "é", "_", " "]
+    assert pieces.Words(joined, 2).cut(text) == [" ab,,", "  c", "\n", "\n", "1x", " ²é_", " "]
+    with pytest.raises(ValueError):
+        pieces.vocabulary_of({"a b": (-1.0, (300,))}, list(range(256)))
+
+
 def test_shared_lines_stay_once(spark, docs):
     df, rows = docs
     got = {r.doc_id: r for r in line_dedup.drop_shared_lines(df).collect()}
