@@ -75,12 +75,16 @@ def write_shards(
     the input is read, so a rerun over the same files with the same settings gives the same shards.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)
+    # a worker keeps a broadcast value between tasks, and with it the encoding built from the ranks
+    shared = spark.sparkContext.broadcast((ranks, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        ranks, kept = shared.value
+        if "encoding" not in kept:
+            kept["encoding"] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = kept["encoding"]
         stride = 2 * length
         for batch in batches:
             for doc, text in zip(batch.column("id"), batch.column("text")):
