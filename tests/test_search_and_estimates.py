@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quill.operators import neighbours, weblog
+from quill.plans.neighbours import approx_similar_posts, similar_posts
 from quill.sources.tables import read_table
 
 
@@ -97,7 +98,7 @@ def test_coarse_index_search_meets_recall_and_reports_exact_distances(spark, scr
     centres = rng.normal(size=(6, 8))
     points = [(i, [float(x) for x in centres[i % 6] + 0.3 * rng.normal(size=8)]) for i in range(300)]
     corpus = neighbours.unit_vectors(spark.createDataFrame(points, "statusID bigint, features array<double>").repartition(4))
-    index = neighbours.CoarseIndex(spark, corpus, f"{scratch}/index", cells=12)
+    index = neighbours.CoarseIndex(spark, corpus, f"{scratch}/index")
     queries = [(q, points[q * 7][1]) for q in range(20)]
     qdf = neighbours.unit_vectors(spark.createDataFrame(queries, "qid bigint, features array<double>"))
     got = neighbours.approx_nearest(spark, qdf, index, k=5).collect()
@@ -115,3 +116,19 @@ def test_coarse_index_search_meets_recall_and_reports_exact_distances(spark, scr
             assert r.distance == pytest.approx(float(((q - c) ** 2).sum()), abs=1e-9)
             hits += r.statusID in exact[qid]
     assert hits / len(got) >= 0.9
+
+
+def test_coarse_index_of_few_or_equal_rows(spark, scratch):
+    schema = "statusID bigint, features array<double>"
+    for name, rows in {"none": [], "one": [(1, [0.6, 0.8])], "equal": [(i, [0.6, 0.8]) for i in range(40)]}.items():
+        index = neighbours.CoarseIndex(spark, spark.createDataFrame(rows, schema), f"{scratch}/index_{name}")
+        queries = spark.createDataFrame([(7, [0.6, 0.8])] if rows else [], "qid bigint, features array<double>")
+        got = neighbours.approx_nearest(spark, queries, index, k=5).orderBy("rank").collect()
+        assert [r.statusID for r in got] == [i for i, _ in rows[:5]]
+
+
+def test_approximate_job_finds_nine_tenths_of_the_exact_neighbours(spark, tables_small):
+    exact = similar_posts(spark, tables_small).select("request_id", "statusID")
+    found = approx_similar_posts(spark, tables_small).select("request_id", "statusID")
+    assert found.count() == exact.count()
+    assert found.intersect(exact).count() >= 0.9 * exact.count() > 0
