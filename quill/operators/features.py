@@ -77,20 +77,14 @@ def token_vectors(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
 def mean_embeddings(token_arrays: DataFrame, dictionary: DataFrame) -> DataFrame:
     """statusID, pairs, embedding: the element-wise mean of matched vectors.
 
-    Token occurrences are first counted per (post, token), so a word repeated
-    in a post joins the dictionary once and enters the mean with its count as
-    weight. ``pairs`` is the divisor: matched (occurrence, entry) pairs.
+    ``pairs`` is the divisor: matched (occurrence, entry) pairs. A post's
+    tokens start out in one partition, so with a dictionary small enough to be
+    broadcast they are averaged there without a shuffle.
     """
-    counts = (
-        token_arrays.select("statusID", F.explode("tokens").alias("token"))
-        .groupBy("statusID", "token")
-        .agg(F.count(F.lit(1)).cast("double").alias("n"))
-    )
+    tokens = token_arrays.select("statusID", F.explode("tokens").alias("token"))
     entries = dictionary.select(F.col("word").alias("token"), array_to_vector("vector").alias("v"))
-    matched = counts.join(entries, "token")
-    agg = matched.groupBy("statusID").agg(
-        F.sum("n").cast("bigint").alias("pairs"), Summarizer.mean(F.col("v"), F.col("n")).alias("m")
-    )
+    matched = tokens.join(entries, "token")
+    agg = matched.groupBy("statusID").agg(F.count(F.lit(1)).alias("pairs"), Summarizer.mean(F.col("v")).alias("m"))
     return agg.select("statusID", "pairs", vector_to_array("m").alias("embedding"))
 
 

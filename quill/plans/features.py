@@ -35,8 +35,9 @@ def inputs(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM, material
     Parquet table under the session's checkpoint folder, for jobs that use
     them in more than one action.
     """
-    originals = original_latest(read_table(spark, tables_dir, "posts"))
-    token_arrays = ops.post_token_arrays(originals)
+    posts = read_table(spark, tables_dir, "posts")
+    originals = original_latest(posts)
+    token_arrays = ops.post_token_arrays(original_latest(posts, narrow=True))
     vectors = dictionary(spark, tables_dir, dim)
     embeddings = ops.mean_embeddings(token_arrays, vectors)
     if materialise:
