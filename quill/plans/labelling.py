@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quill.operators import labelling as ops
-from quill.operators.posts import original_latest
+from quill.operators.posts import flatten_posts, original_latest
 from quill.session import new_work_dir
-from quill.sources.tables import read_table
+from quill.sources.tables import SCHEMAS, read_table
 
 
 def originals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,15 +62,15 @@ def write_corpus(corpus_rows: DataFrame, path: str) -> None:
 def labelled_corpus_build(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the corpus, store it as partitioned JSON, and return it as read back."""
     out_path = out_path or new_work_dir(spark, "labelled_corpus")
-    rows = corpus(spark, tables_dir)
-    write_corpus(rows, out_path)
-    stored = spark.read.schema(_stored_schema(rows)).json(out_path)
-    return stored.select(*rows.columns)
+    write_corpus(corpus(spark, tables_dir), out_path)
+    return read_corpus(spark, out_path)
 
 
-def _stored_schema(rows: DataFrame) -> str:
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name not in ("task", "category")]
-    return ", ".join(fields + ["task string", "category int"])
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """A labelled corpus that ``write_corpus`` stored."""
+    flat = flatten_posts(spark.createDataFrame([], SCHEMAS["posts"]))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in flat.schema.fields if f.name != "category"]
+    return spark.read.schema(", ".join([*fields, "task string", "category int"])).json(path).select(*flat.columns, "task")
 
 
 def conflicting_self_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quill.operators import neighbours, weblog
+from quill.plans.features import post_features
 from quill.plans.neighbours import approx_similar_posts, similar_posts
 from quill.sources.tables import read_table
 
@@ -127,8 +128,10 @@ def test_coarse_index_of_few_or_equal_rows(spark, scratch):
         assert [r.statusID for r in got] == [i for i, _ in rows[:5]]
 
 
-def test_approximate_job_finds_nine_tenths_of_the_exact_neighbours(spark, tables_small):
+def test_approximate_job_finds_nine_tenths_of_the_exact_neighbours(spark, tables_small, scratch):
+    post_features(spark, tables_small, f"{scratch}/stored_features")
     exact = similar_posts(spark, tables_small).select("request_id", "statusID")
-    found = approx_similar_posts(spark, tables_small).select("request_id", "statusID")
+    assert exact.exceptAll(similar_posts(spark, tables_small, features_path=f"{scratch}/stored_features").select("request_id", "statusID")).isEmpty()
+    found = approx_similar_posts(spark, tables_small, features_path=f"{scratch}/stored_features").select("request_id", "statusID")
     assert found.count() == exact.count()
     assert found.intersect(exact).count() >= 0.9 * exact.count() > 0
