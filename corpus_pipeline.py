@@ -28,15 +28,20 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest id."""
-    classes = similarity_join.near_duplicates(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """One document of each class of near duplicates: the one with the smallest id, or any if none has an id."""
+    return similarity_join.first_of_each_class(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    # repeated rows are taken alike, so one of them tells how often
+    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "source", "text_hash", "copies").distinct()
+    same = (
+        F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & F.col("d.source").eqNullSafe(F.col("m.source"))
+        & (F.xxhash64("d.text") == F.col("m.text_hash"))
+    )
+    taken = docs.alias("d").join(copies.alias("m"), same).select("d.*", "copies")
+    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

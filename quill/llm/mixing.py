@@ -62,12 +62,13 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """How many words of every document a mix takes: id, size, source_size, target, copies, taken.
+    """How many words of every row a mix takes: id, source, text_hash, size, source_size, target, taken, copies.
 
     A document is taken whole, up to ``cap`` times. A source's taken words differ from its target by
     less than its ranks allow to mend: after the last rank that fits, the one document that best fills
     the gap is added. Null and empty texts have size 0 and are never taken. The draw depends on the
     seed, id and text alone, so reruns agree whatever the partitioning; repeated rows tie and are taken alike.
+    Id, source and ``text_hash`` together tell which row is meant, also where ids are null or repeated.
     Needs a folder for the word counts, which the session's checkpoint directory gives.
     """
     spark = documents.sparkSession
@@ -75,6 +76,7 @@ def mix_sources(
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     documents.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+        F.xxhash64(F.col(text_col)).alias("text_hash"),
         # uniform in (0, 1)
         ((F.shiftrightunsigned(key, 11) + F.lit(0.5)) / F.lit(float(1 << 53))).alias("u"),
     ).write.parquet(path)
@@ -140,5 +142,5 @@ def mix_sources(
         .withColumn("copies", F.col("certain") + F.col("drawn").cast("long"))
     )
     return taken.select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
+        F.col("id").alias(id_col), F.col("r.source").alias(source_col), "text_hash", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )

@@ -17,7 +17,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quill.llm.components import connected_components
@@ -28,6 +28,19 @@ SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Sets of one part that are compared at once; larger parts are dealt out as pairs of tiles of this size.
 TILE = 512
 BLOCK = 1 << 16
+#: What tells texts apart: an id alone may be missing or stand for several texts.
+NAME = "struct<nameless:boolean,id:bigint,text:bigint>"
+NAME_TYPE = pa.struct([("nameless", pa.bool_()), ("id", pa.int64()), ("text", pa.int64())])
+
+
+def text_name(doc_id: Column, text_hash: Column) -> Column:
+    """Name of a text: never null, in order of id, texts without an id last."""
+    return F.struct(doc_id.isNull().alias("nameless"), F.coalesce(doc_id, F.lit(0)).cast("long").alias("id"), text_hash.alias("text"))
+
+
+def text_hash(text_col: str) -> Column:
+    """Hash of a text; null counts as empty."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -84,12 +97,12 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def compare_part(path: int, a: int, b: int, members: list[tuple], threshold: float) -> list[tuple[int, int, int]]:
+def compare_part(path: int, a: int, b: int, members: list[tuple], threshold: float) -> list[tuple[dict, int, dict]]:
     """Links within one part (or between two tiles of it): set, number of links, a set it is connected to.
 
     A pair that shares several paths counts only where it shares its smallest.
     """
-    ids = np.array([m[0] for m in members])
+    names = [m[0] for m in members]
     tile = np.array([m[1] for m in members])
     known = overlaps([m[2][m[2] < path] for m in members]) > 0
     open_ = ~known & (tile[:, None] != tile[None, :] if a != b else True)
@@ -100,13 +113,13 @@ def compare_part(path: int, a: int, b: int, members: list[tuple], threshold: flo
     common = overlaps([m[3] for m in members])
     linked = open_ & (common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6)
     counts = linked.sum(axis=1)
-    label = np.arange(len(ids))
+    label = np.arange(len(names))
     while True:
-        least = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(axis=1))
+        least = np.minimum(label, np.where(linked, label[None, :], len(names)).min(axis=1))
         if (least == label).all():
             break
         label = least
-    return [(int(ids[i]), int(counts[i]), int(ids[label[i]])) for i in np.flatnonzero(counts)]
+    return [(names[i], int(counts[i]), names[label[i]]) for i in np.flatnonzero(counts)]
 
 
 def near_duplicates(
@@ -118,17 +131,19 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Class of every document: id, class_id (its smallest id), n_links, n_copies.
+    """Class of every row: id, text_hash, class_id (its smallest id), class_text, n_links, n_copies.
 
     Two texts are linked if the Jaccard similarity of their word n-grams is at least ``threshold``; a class
     is what links connect. Texts with equal n-grams are copies: ``n_copies`` counts them, and they share
     ``n_links``, the number of different other texts linked to them. Texts without a word are copies of one another.
-    Rows that repeat an id are taken as one document if their texts agree; else each is classed by its own text.
+    Each row is classed by its own text, whether its id is null, repeated or shared with another text. As one
+    id may so stand for several classes, ``class_id`` and ``class_text`` together name a class: they are id and
+    text hash of its first text. Texts without an id come last, so ``class_id`` is null only if no text of the class has one.
     A link at the threshold is found with probability ``recall``, a stronger one more surely.
     """
     spark = documents.sparkSession
     runs = runs_for(recall, depth)
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = documents.select(text_name(F.col(id_col).cast("long"), text_hash(text_col)).alias("name"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,13 +152,13 @@ def near_duplicates(
                 tokens = shingles(text.as_py(), words)
                 keys.append(blake2b(tokens.tobytes(), digest_size=16).digest())
                 paths.append(chosen_paths(tokens, threshold, runs, depth).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(keys, pa.binary()), pa.array(paths, pa.list_(pa.int64()))], names=["id", "key", "paths"])
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(keys, pa.binary()), pa.array(paths, pa.list_(pa.int64()))], names=["name", "key", "paths"])
 
     store = new_work_dir(spark, "shingle_paths")
-    texts.mapInArrow(describe, "id long, key binary, paths array<long>").write.parquet(store)
+    texts.mapInArrow(describe, f"name {NAME}, key binary, paths array<long>").write.parquet(store)
     described = spark.read.parquet(store)
     # one set stands for all its copies
-    sets = described.groupBy("key").agg(F.min("id").alias("set"), F.count(F.lit(1)).alias("n_copies"), F.min_by("paths", "id").alias("paths"))
+    sets = described.groupBy("key").agg(F.min("name").alias("set"), F.count(F.lit(1)).alias("n_copies"), F.min_by("paths", "name").alias("paths"))
 
     steps = sets.select("set", F.explode("paths").alias("path"))
     parts = steps.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("set")).alias("who")).where("size > 1")
@@ -153,37 +168,49 @@ def near_duplicates(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, own in zip(batch.column("id"), batch.column("text"), batch.column("parts")):
-                doc, own, rows = doc.as_py(), own.as_py(), []
+            for name, text, own in zip(batch.column("name"), batch.column("text"), batch.column("parts")):
+                name, own, rows = name.as_py(), own.as_py(), []
                 tokens, paths = shingles(text.as_py(), words).tobytes(), np.array([p["path"] for p in own], np.int64).tobytes()
                 for part in own:
                     tiles = -(-part["size"] // TILE)
-                    tile = int(mix(np.array([doc], np.int64))[0]) % tiles
-                    rows += [(part["path"], min(tile, t), max(tile, t), tile, doc) for t in range(tiles)]
+                    tile = int(mix(np.array([name["text"]], np.int64))[0]) % tiles
+                    rows += [(part["path"], min(tile, t), max(tile, t), tile) for t in range(tiles)]
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([paths] * len(rows)), pa.array([tokens] * len(rows))], names=names)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([name] * len(rows), NAME_TYPE), pa.array([paths] * len(rows)), pa.array([tokens] * len(rows))], names=names)
 
     names = ["path", "a", "b", "tile", "set", "paths", "tokens"]
-    chosen = texts.join(meetings, texts["id"] == meetings["set"]).select("id", "text", "parts")
-    dealt = chosen.mapInArrow(deal, "path long, a long, b long, tile long, set long, paths binary, tokens binary")
+    chosen = texts.join(meetings.withColumnRenamed("set", "name"), "name")
+    dealt = chosen.mapInArrow(deal, f"path long, a long, b long, tile long, set {NAME}, paths binary, tokens binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
         for (path, a, b), group in groupby(rows, key=lambda r: r[:3]):
-            # rows that repeat an id come once
-            members = {r[4]: (r[4], r[3], np.frombuffer(r[5], np.int64), np.frombuffer(r[6], np.uint64)) for r in group}
+            # rows that repeat id and text come once
+            members = {tuple(r[4].values()): (r[4], r[3], np.frombuffer(r[5], np.int64), np.frombuffer(r[6], np.uint64)) for r in group}
             if found := compare_part(path, a, b, list(members.values()), threshold):
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["set", "links", "other"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (NAME_TYPE, pa.int64(), NAME_TYPE))], names=["set", "links", "other"])
 
     store = new_work_dir(spark, "text_links")
     keys = ["path", "a", "b"]
-    dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "set long, links long, other long").write.parquet(store)
+    dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"set {NAME}, links long, other {NAME}").write.parquet(store)
     links = spark.read.parquet(store)
     classes = connected_components(links.select(F.col("set").alias("a"), F.col("other").alias("b")))
     counts = links.groupBy("set").agg(F.sum("links").alias("n_links"))
     classed = (
         sets.select("key", "set", "n_copies")
         .join(counts, "set", "left").join(classes.withColumnRenamed("node", "set"), "set", "left")
-        .select("key", F.coalesce("component", "set").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+        .select("key", F.coalesce("component", "set").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     )
-    return described.select("id", "key").join(classed, "key").select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies")
+    given = lambda name: F.when(~F.col(f"{name}.nameless"), F.col(f"{name}.id"))
+    return described.select("name", "key").join(classed, "key").select(
+        given("name").alias(id_col), F.col("name.text").alias("text_hash"),
+        given("first").alias("class_id"), F.col("first.text").alias("class_text"), "n_links", "n_copies",
+    )
+
+
+def first_of_each_class(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class of near duplicates: its first text, and of rows that repeat this with its id only one."""
+    classes = near_duplicates(documents, id_col=id_col, text_col=text_col)
+    first = classes.select(text_name(F.col("class_id"), F.col("class_text")).alias("name")).distinct()
+    rows = documents.select(text_name(F.col(id_col).cast("long"), text_hash(text_col)).alias("name"), F.struct(*documents.columns).alias("row"))
+    return rows.join(first, "name", "left_semi").groupBy("name").agg(F.min_by("row", F.xxhash64("row")).alias("row")).select("row.*")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quill.llm import (
     fingerprints, line_dedup, mixing, pieces, repeats, similarity_join, token_shards, topk_search, toxicity, url_filters,
 )
@@ -177,6 +178,35 @@ def test_similarity_classes_against_brute_force(spark, docs):
     assert similarity_join.near_duplicates(empty(spark)).count() == 0
 
 
+def test_texts_are_classed_apart_whatever_their_ids(spark):
+    """Null, repeated and shared ids: no text without a near duplicate goes, and none is multiplied."""
+    rng = random.Random(5)
+    alone, other, base, nameless, mixed = (words(rng, 150) for _ in range(5))
+    near = lambda text: text + " more"
+    rows = [
+        (None, alone), (7, other), (7, base), (8, near(base)), (9, near(other)), (None, nameless), (None, near(nameless)),
+        (3, mixed), (3, mixed), (None, near(mixed)), (None, mixed),
+    ]
+    df = spark.createDataFrame([(i, t, "s", 1) for i, t in rows], SCHEMA).repartition(3)
+    classes = {}
+    for r in similarity_join.near_duplicates(df).collect():
+        classes.setdefault((r.class_id, r.class_text), []).append(r.doc_id)
+    assert sorted(sorted(c, key=str) for c in classes.values() if c != [None] and c != [None, None]) == [[3, 3, None, None], [7, 8], [7, 9]]
+    assert sorted(len(c) for c in classes.values()) == [1, 2, 2, 2, 4]
+    left = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    kept = [(r.doc_id, r.text) for r in left if r.text not in (nameless, near(nameless))]
+    assert len(left) == 5 and sorted(kept, key=str) == sorted([(None, alone), (7, other), (7, base), (3, mixed)], key=str)
+
+
+def test_mix_takes_rows_as_often_as_planned_whatever_their_ids(spark):
+    rng = random.Random(6)
+    rows = [(None if i % 3 else 5, words(rng, 20), None if i % 2 else "s", 1) for i in range(30)]
+    df = spark.createDataFrame(rows + rows[:4], SCHEMA)
+    planned = mixing.mix_sources(df).agg(F.sum("copies")).first()[0]
+    taken = corpus_pipeline.mix_sources(spark, df, "")
+    assert taken.count() == planned > 30 and taken.where("doc_id is null").count() > 0
+
+
 def test_url_rules(spark):
     rules = [url_filters.site_rule("com", "/", "allow"), url_filters.site_rule("a.com", "/x", "block"), url_filters.word_rule("pills")]
     urls = ["http://B.A.com/xyz?q", "https://a.com/", "http://a.com?/x", "http://cheap-pills.org/", None, "no url", "http://ba.com/x#f", "://"]
