@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,12 +193,42 @@ class Words(dict):
         return np.frombuffer(b"".join(ids), np.int32), [(score - loss, plan) for loss, plan in plans]
 
 
-def decode(ids: list[int], pieces: dict[int, str], byte_ids: list[int]) -> str:
-    """The text that ids stand for, without the space put before its first word."""
-    first, out = byte_ids[0], bytearray()
-    for i in ids:
-        out += pieces[i].encode("utf-8", "surrogatepass") if i in pieces else bytes([i - first])
-    return out.decode("utf-8", "surrogatepass")[1:]
+def spellings(vocabulary: Vocabulary) -> list[bytes | None]:
+    """The bytes that each id stands for; none for ids that encoding never gives."""
+    known = {i: bytes([n]) for n, i in enumerate(vocabulary.byte_ids)}
+    open_ = [("", vocabulary.tree)]
+    while open_:
+        start, nodes = open_.pop()
+        for character, (_, ids, longer) in nodes.items():
+            if len(ids) == 1:
+                known.setdefault(ids[0], (start + character).encode("utf-8", "surrogatepass"))
+            open_.append((start + character, longer))
+    return [known.get(i) for i in range(max(known) + 1)]
+
+
+def decode_texts(documents: DataFrame, vocabulary: Vocabulary, ids_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
+    """``documents`` with the text that their piece ids stand for, without the space put before its first word.
+
+    No ids give an empty text, null gives null. Ids that are not in the vocabulary are an error. A column named ``text_col`` is replaced.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(spellings(vocabulary))
+
+    def decode(ids: pa.Array) -> pa.Array:
+        known, texts = pa.array(shared.value, pa.binary()), []
+        # few rows at a time, as texts may be long
+        for part in (ids.slice(i, 500) for i in range(0, len(ids), 500)):
+            spelled = known.take(part.flatten())
+            if spelled.null_count:
+                raise ValueError("an id is not in the vocabulary")
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(part), 0).to_pylist()], dtype=np.int64)
+            # pieces lie one after another in memory, so a text is all bytes from its first to its last
+            _, starts, data = spelled.buffers()
+            starts = np.frombuffer(starts, np.int32, len(spelled) + 1) if len(spelled) else np.zeros(1, np.int32)
+            whole = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(starts[ends]), data or pa.py_buffer(b"")])
+            texts.append(pc.if_else(part.is_valid(), pc.utf8_slice_codeunits(whole.cast(pa.string()), 1), pa.scalar(None, pa.string())))
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+
+    return documents.withColumn(text_col, F.arrow_udf(decode, "string")(F.col(ids_col)))
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, n: int = 4, text_col: str = "text") -> DataFrame:

@@ -75,9 +75,11 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as SentencePiece ids, with their four best segmentations."""
+    """All documents as SentencePiece ids, with their four best segmentations, and whether decoding gives the text again."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pieces.encode_texts(documents, pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))).drop("text")
+    vocabulary = pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    decoded = pieces.decode_texts(pieces.encode_texts(documents, vocabulary), vocabulary, text_col="decoded")
+    return decoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -239,10 +239,12 @@ def test_best_segmentations_and_round_trip(spark, docs):
     _, plans = pieces.Words(vocabulary, 5).encode(text)
     assert [s for s, _ in plans] == pytest.approx(sorted(every, reverse=True)[:5])
     df, rows = docs
-    by_id = {i[0]: p for p, (_, i) in known.items()}
-    got = pieces.encode_texts(df.unionByName(spark.createDataFrame([(99, "é\n 漢  a", None, 1)], SCHEMA)), vocabulary).collect()
+    encoded = pieces.encode_texts(df.unionByName(spark.createDataFrame([(99, "é\n 漢  a", None, 1)], SCHEMA)), vocabulary)
+    got = pieces.decode_texts(encoded.drop("text"), vocabulary).collect()
     texts = {i: t or "" for i, t, *_ in rows} | {99: "é\n 漢  a"}
-    assert {r.doc_id: pieces.decode(r.piece_ids, by_id, vocabulary.byte_ids) for r in got} == texts
+    assert {r.doc_id: r.text for r in got} == texts
+    odd = spark.createDataFrame([(1, None), (2, []), (3, [300 + names.index(" ab"), 300])], "doc_id long, piece_ids array<int>")
+    assert {r.doc_id: r.text for r in pieces.decode_texts(odd, vocabulary).collect()} == {1: None, 2: "", 3: "aba"}
 
 
 def test_words_are_cut_where_no_piece_crosses():
