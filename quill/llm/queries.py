@@ -61,10 +61,10 @@ def toxicity_chain(spark: SparkSession, tables_dir: str) -> toxicity.Chain:
     return toxicity.train_chain(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), CATEGORIES)
 
 
-def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents that the toxicity chain flags, with their probabilities."""
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the toxicity chain says of every document: a probability and a flag per category."""
     scored = toxicity.score_texts(read_table(spark, tables_dir, "documents"), toxicity_chain(spark, tables_dir))
-    return scored.where("toxic").select("doc_id", "p_poor", "p_toxic")
+    return scored.select("doc_id", *(f"p_{c}" for c in CATEGORIES), *CATEGORIES)
 
 
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quill.llm import (
-    fingerprints, line_dedup, mixing, pieces, repeats, similarity_join, token_shards, topk_search, toxicity, url_filters,
+    fingerprints, line_dedup, mixing, pieces, queries, repeats, similarity_join, token_shards, topk_search, toxicity, url_filters,
 )
 
 SCHEMA = "doc_id long, text string, source string, slot int"
@@ -266,3 +266,14 @@ def test_shared_lines_stay_once(spark, docs):
         expected = text if i not in holders[1:] else text.split("\n", 1)[1]
         assert got[i].text == expected and got[i].n_removed == (i in holders[1:]) and got[i].slot == 1
     assert line_dedup.drop_shared_lines(empty(spark)).count() == 0
+
+
+def test_every_document_is_scored(spark, scratch):
+    rng = random.Random(8)
+    rows = [(i, words(rng, 30) + (" blockhead" if i % 4 == 0 else ""), "s", 1) for i in range(80)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, int(i % 3 > 0), int(i % 4 == 0)) for i in range(80)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    got = queries.toxicity_scores(spark, scratch)
+    assert got.columns == ["doc_id", "p_poor", "p_toxic", "poor", "toxic"]
+    assert got.count() == 80 and 0 < got.where("toxic").count() < 80
