@@ -17,6 +17,8 @@ from quill.session import new_work_dir
 LOG_REGISTERS = 12
 #: Estimates within this share of the threshold are counted exactly (over six standard errors).
 NEAR = 0.1
+#: White space of all scripts, with tabs and carriage returns.
+WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -58,7 +60,7 @@ def drop_shared_lines(
     )
     lines = (
         rows.select(F.col("__doc").alias("doc"), F.coalesce(F.col(site_col), F.lit("")).alias("site"), F.posexplode(F.split(text_col, "\n")).alias("position", "line"))
-        .withColumn("line", F.trim("line")).where("line != ''")
+        .withColumn("line", F.btrim("line", F.lit(WHITE))).where("line != ''")
         # two independent hashes, as one of 64 bits repeats by chance among billions of lines
         .withColumn("line", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")))
     )

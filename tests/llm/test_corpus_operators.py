@@ -268,6 +268,13 @@ def test_shared_lines_stay_once(spark, docs):
     assert line_dedup.drop_shared_lines(empty(spark)).count() == 0
 
 
+def test_lines_are_compared_without_white_space_at_their_ends(spark):
+    ends = ["", "\r", "\t", " \r", "\u00a0"]
+    rows = [(i, f"\t{i} own\r\n\r\nshared line{ends[i % 5]}", f"s{i}", 1) for i in range(12)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: text if i == 0 else text.rsplit("\n", 1)[0] for i, text, *_ in rows}
+
+
 def test_every_document_is_scored(spark, scratch):
     rng = random.Random(8)
     rows = [(i, words(rng, 30) + (" blockhead" if i % 4 == 0 else ""), "s", 1) for i in range(80)]
