@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import fingerprints, line_dedup, mixing, pieces, repeats, similarity_join, token_shards, topk_search, toxicity, url_filters
+from quill.llm import fingerprints, languages, line_dedup, mixing, pieces, repeats, similarity_join, token_shards, topk_search, toxicity, url_filters
 from quill.session import new_work_dir
 from quill.sources.tables import read_table
 
@@ -90,3 +90,11 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What exact removal of repeated 200-byte strings leaves of every document."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=200).drop("kept")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by word pieces learned from three quarters of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    known = languages.train_languages(documents.where(~held_out), languages.read_pieces(tokenizer_file("piece_bpe_32k.model")))
+    return languages.identify(documents.select("doc_id", held_out.alias("held_out"), "text"), known).drop("text")
