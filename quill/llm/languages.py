@@ -167,6 +167,13 @@ def distinct_words(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> t
     return np.unique(range_hashes(prefix_sums(text), starts, starts + sizes), return_index=True, return_inverse=True)
 
 
+def strings_at(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[str]:
+    ends = np.cumsum(sizes)
+    places = np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)
+    together = text[places].tobytes().decode("utf-32-le", "surrogatepass")
+    return [together[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+
+
 class Scores:
     """Logarithms of the probabilities of words met so far, by their hashes in order."""
 
@@ -247,8 +254,7 @@ def train_languages(documents: DataFrame, pieces: Pieces, rounds: int = 2, lang_
                     for lang in np.unique(owner):
                         own = owner == lang
                         _, first, which = distinct_words(text, starts[own], sizes[own])
-                        spans = zip(starts[own][first], sizes[own][first])
-                        words = [text[s : s + n].tobytes().decode("utf-32-le", "surrogatepass") for s, n in spans]
+                        words = strings_at(text, starts[own][first], sizes[own][first])
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([langs.dictionary[int(lang)].as_py()] * len(words)), pa.array(words, pa.string()), pa.array(np.bincount(which))],
                             names=["lang", "word", "n"],
