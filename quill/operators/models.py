@@ -6,7 +6,8 @@ bands), gender 0-1 and personality 2-11 (ten traits).
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,16 +96,28 @@ def accuracy(scored: DataFrame) -> DataFrame:
 
 def decode(scored: DataFrame) -> DataFrame:
     """statusID, task, class_name, confidence_pct (the top probability truncated to a percent)."""
-    names = F.create_map(*[x for t, n in CLASS_NAMES.items() for x in (F.lit(t), F.array(*[F.lit(s) for s in n]))])
     top = F.col("prediction")
     return scored.select(
         "statusID",
         "task",
-        F.get(names[F.col("task")], top).alias("class_name"),
+        class_name(F.col("task"), top).alias("class_name"),
         F.floor(F.lit(100) * F.get(F.col("probability"), top)).cast("int").alias("confidence_pct"),
     )
 
 
+def mean_profiles(scored: DataFrame, key: str) -> DataFrame:
+    """``key``, task, posts, probability, prediction, class_name: the mean of the scores of all posts of one key."""
+    mean = Summarizer.mean(array_to_vector("probability"))
+    profiles = scored.groupBy(key, "task").agg(F.count(F.lit(1)).alias("posts"), vector_to_array(mean).alias("probability"))
+    profiles = profiles.withColumn("prediction", top_class(F.col("probability")))
+    return profiles.withColumn("class_name", class_name(F.col("task"), F.col("prediction")))
+
+
+def class_name(task, prediction) -> F.Column:
+    names = F.create_map(*[x for t, n in CLASS_NAMES.items() for x in (F.lit(t), F.array(*[F.lit(s) for s in n]))])
+    return F.get(names[task], prediction)
+
+
 def payload(scored: DataFrame) -> DataFrame:
     """statusID, task and the JSON result line of the scores."""
     body = F.struct(

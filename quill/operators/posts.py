@@ -29,9 +29,8 @@ def _entity_count(c: str) -> F.Column:
     return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.size(F.col(c))).cast("bigint")
 
 
-def flatten_posts(raw: DataFrame) -> DataFrame:
-    """The 18-column flat record of each raw post; ``category`` is -1 (unlabelled)."""
-    return raw.select(
+def flat_record() -> list[F.Column]:
+    return [
         F.col("author.id").alias("userID"),
         F.col("author.screen_name").alias("user"),
         F.col("author.name").alias("userName"),
@@ -50,7 +49,12 @@ def flatten_posts(raw: DataFrame) -> DataFrame:
         F.col("author.friends").alias("userFriendsCount"),
         F.col("author.statuses").alias("userStatusCount"),
         F.lit(-1).cast("int").alias("category"),
-    )
+    ]
+
+
+def flatten_posts(raw: DataFrame) -> DataFrame:
+    """The 18-column flat record of each raw post; ``category`` is -1 (unlabelled)."""
+    return raw.select(*flat_record())
 
 
 def is_original(lang: str = "en") -> F.Column:
@@ -88,3 +92,20 @@ def original_latest(raw: DataFrame, lang: str = "en", narrow: bool = False) -> D
     """
     originals = raw.where(is_original(lang))
     return latest_copies(text_view(originals) if narrow else originals)
+
+
+def count_growth(originals: DataFrame) -> DataFrame:
+    """How the engagement counts of each post grew between its first and its last collected copy.
+
+    Returns author_id (of the last copy), statusID, hours between the copies, and one row per count: feature and
+    growth, which may be negative. Posts collected at one time only are left out, and so are counts that a copy lacks.
+    """
+    ends = originals.select("collected_at", *flat_record()).groupBy("statusID").agg(
+        F.min("collected_at").alias("begin"), F.max("collected_at").alias("end"),
+        F.min_by(F.struct(*COUNT_FEATURES), "collected_at").alias("first"),
+        F.max_by(F.struct("userID", *COUNT_FEATURES), "collected_at").alias("last"),
+    )
+    growth = [F.struct(F.lit(c).alias("feature"), (F.col(f"last.{c}") - F.col(f"first.{c}")).alias("growth")) for c in COUNT_FEATURES]
+    hours = (F.unix_micros("end") - F.unix_micros("begin")) / 3.6e9
+    found = ends.where("end > begin").select(F.col("last.userID").alias("author_id"), "statusID", hours.alias("hours"), F.inline(F.array(*growth)))
+    return found.where("growth is not null")

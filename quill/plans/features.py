@@ -5,9 +5,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quill.operators import features as ops
-from quill.operators.posts import original_latest
+from quill.operators.posts import count_growth, is_original, original_latest
 from quill.session import new_work_dir
 from quill.sources.state import read_features, read_stats, write_features, write_stats
 from quill.sources.tables import read_table
@@ -111,3 +112,20 @@ def post_features(spark: SparkSession, tables_dir: str, out_path: str | None = N
 def posts_without_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     fi = inputs(spark, tables_dir)
     return ops.posts_without_vectors(fi.token_arrays, fi.embeddings)
+
+
+def author_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far late collection shifts an author's features: mean growth of each count between copies of a post.
+
+    Returns author_id, feature, posts, gap_hours (mean time between the copies), mean_growth, and feature_shift, the
+    growth on the scale of the features. Authors without an id are left out.
+    """
+    growth = count_growth(read_table(spark, tables_dir, "posts").where(is_original())).where("author_id is not null")
+    drift = growth.groupBy("author_id", "feature").agg(
+        F.count("*").alias("posts"), F.avg("hours").alias("gap_hours"), F.avg("growth").alias("mean_growth")
+    )
+    stats = ops.fit_stats(population(inputs(spark, tables_dir)))
+    shift = F.when(F.col("std") > 0, F.col("mean_growth") / F.col("std")).otherwise(0.0)
+    return drift.join(stats, "feature", "left").select(
+        "author_id", "feature", "posts", "gap_hours", "mean_growth", shift.alias("feature_shift")
+    )

@@ -26,8 +26,8 @@ def brute_force(queries, corpus, k):
     return out
 
 
-@pytest.mark.parametrize("batch_size", [2, 4096])
-def test_nearest_matches_brute_force(spark, batch_size):
+@pytest.mark.parametrize("block_rows", [4, 8192])
+def test_nearest_matches_brute_force(spark, block_rows):
     rng = random.Random(7)
     corpus = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(60)]
     corpus.append((100, [0.0] * 6))
@@ -36,7 +36,7 @@ def test_nearest_matches_brute_force(spark, batch_size):
     queries = [(1, corpus[3][1]), (2, corpus[10][1]), (3, [rng.uniform(-1, 1) for _ in range(6)])]
     cdf = neighbours.unit_vectors(spark.createDataFrame(corpus, "statusID bigint, features array<double>").repartition(5))
     qdf = neighbours.unit_vectors(spark.createDataFrame(queries, "qid bigint, features array<double>"))
-    got = neighbours.nearest(spark, qdf, cdf, k=5, batch_size=batch_size).collect()
+    got = neighbours.nearest(qdf, cdf, k=5, block_rows=block_rows).collect()
     expected = brute_force(queries, corpus, 5)
     for qid, ids in expected.items():
         mine = [r.statusID for r in sorted(got, key=lambda r: r.rank) if r.qid == qid]
@@ -99,10 +99,10 @@ def test_coarse_index_search_meets_recall_and_reports_exact_distances(spark, scr
     centres = rng.normal(size=(6, 8))
     points = [(i, [float(x) for x in centres[i % 6] + 0.3 * rng.normal(size=8)]) for i in range(300)]
     corpus = neighbours.unit_vectors(spark.createDataFrame(points, "statusID bigint, features array<double>").repartition(4))
-    index = neighbours.CoarseIndex(spark, corpus, f"{scratch}/index")
+    index = neighbours.CoarseIndex(spark, corpus, f"{scratch}/index", cuts=4)
     queries = [(q, points[q * 7][1]) for q in range(20)]
     qdf = neighbours.unit_vectors(spark.createDataFrame(queries, "qid bigint, features array<double>"))
-    got = neighbours.approx_nearest(spark, qdf, index, k=5).collect()
+    got = neighbours.approx_nearest(qdf, index, f"{scratch}/probes", k=5, block_rows=10).collect()
     exact = brute_force(queries, points, 5)
     by_query = {}
     for r in got:
@@ -119,12 +119,24 @@ def test_coarse_index_search_meets_recall_and_reports_exact_distances(spark, scr
     assert hits / len(got) >= 0.9
 
 
+def test_cells_that_no_query_probes_are_not_read(spark, scratch):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(400)]
+    corpus = neighbours.unit_vectors(spark.createDataFrame(rows, "statusID bigint, features array<double>"))
+    index = neighbours.CoarseIndex(spark, corpus, f"{scratch}/pruned_index", cuts=4)
+    query = neighbours.unit_vectors(spark.createDataFrame([(1, rows[0][1])], "qid bigint, features array<double>"))
+    found = neighbours.approx_nearest(query, index, f"{scratch}/pruned_probes", k=5, probe_share=0.1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "cell" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert found.orderBy("rank").first().statusID == 0
+
+
 def test_coarse_index_of_few_or_equal_rows(spark, scratch):
     schema = "statusID bigint, features array<double>"
     for name, rows in {"none": [], "one": [(1, [0.6, 0.8])], "equal": [(i, [0.6, 0.8]) for i in range(40)]}.items():
-        index = neighbours.CoarseIndex(spark, spark.createDataFrame(rows, schema), f"{scratch}/index_{name}")
+        index = neighbours.CoarseIndex(spark, spark.createDataFrame(rows, schema), f"{scratch}/index_{name}", cuts=3)
         queries = spark.createDataFrame([(7, [0.6, 0.8])] if rows else [], "qid bigint, features array<double>")
-        got = neighbours.approx_nearest(spark, queries, index, k=5).orderBy("rank").collect()
+        got = neighbours.approx_nearest(queries, index, f"{scratch}/probes_{name}", k=5).orderBy("rank").collect()
         assert [r.statusID for r in got] == [i for i, _ in rows[:5]]
 
 
