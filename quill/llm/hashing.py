@@ -6,6 +6,8 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
+#: A second base, for hashes that have nothing to do with those of the first.
+OTHER_BASE = 0xD6E8FEB86659FD93
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -28,13 +30,14 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
+def prefix_sums(data: np.ndarray, base: int = BASE) -> np.ndarray:
     """Sums from which :func:`range_hashes` takes the hash of any range of ``data`` (bytes)."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(base, len(data)), out=sums[1:])
     return sums
 
 
-def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASE) -> np.ndarray:
     """Hashes of the ranges ``[start, end)``: equal content gives equal hashes wherever it lies."""
-    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts])
+    inverse = INVERSE if base == BASE else pow(base, -1, 1 << 64)
+    return mix((sums[ends] - sums[starts]) * powers(inverse, len(sums))[starts])

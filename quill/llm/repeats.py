@@ -10,7 +10,8 @@ Most pieces are settled by their hash: they occur once, or as a whole several
 times. Those that share a gram but differ go through a suffix array: batches of
 pieces get a Burrows-Wheeler transform each, the transforms are merged by
 refining their interleaving, and the common prefixes found on the way give the
-repeated intervals.
+repeated intervals. Where too many different pieces share a gram, as those around
+a common phrase do, they are first filed again under longer grams, which part them.
 """
 
 from __future__ import annotations
@@ -25,18 +26,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quill.llm.hashing import mix, prefix_sums, range_hashes
+from quill.llm.hashing import OTHER_BASE, prefix_sums, range_hashes
 from quill.session import new_work_dir
 
-GRAM = 80
+#: Lengths of the grams that strings are filed under, in fifths of a string: each one parts what the last left crowded.
+GRAMS = (2, 3, 4, 5)
 #: String starts per piece at most, which matters only where one gram repeats over and over.
 LONGEST = 256
 #: Bytes that one refinement of an interleaving reads.
 STEP = 25
 #: Text that is merged at once, and the share of it that gets a transform of its own.
 BATCH, SHARD = 48_000, 12_000
-#: With more different pieces than this under one gram, their strings are compared one by one.
-CROWD = 200
+#: Different pieces under one gram that are merged at once, under a megabyte of text.
+CROWD = 2000
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -46,14 +48,15 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - size)], x[width - size :]) if width > size else x
 
 
-def cut_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """File all strings of ``length`` bytes: smallest gram, hash of the piece, first start, number of starts, ``twice``.
+def cut_pieces(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """File all strings of ``length`` bytes under the smallest hash of their grams.
 
-    ``twice`` marks pieces that hold their smallest gram more than once, so that they may repeat a string themselves.
+    Returns for each piece that gram's hash, two independent hashes of the piece, its first start, its number of
+    starts and ``twice``, which marks pieces that hold their smallest gram more than once, so that they may repeat a
+    string themselves.
     """
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    gram = min(GRAM, length)
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     width = length - gram + 1
     sums, at = prefix_sums(data), np.arange(len(data) - gram + 1)
     grams = range_hashes(sums, at, at + gram)
@@ -67,8 +70,9 @@ def cut_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     if sizes.max() > LONGEST:
         first = np.concatenate([np.arange(f, f + n, LONGEST) for f, n in zip(first, sizes)])
         sizes = np.diff(np.append(first, len(least)))
-    whole = range_hashes(sums, first, first + sizes - 1 + length)
-    return least[first].view(np.int64), whole.view(np.int64), first, sizes, np.isin(least[first], again).astype(np.int64)
+    ends = first + sizes - 1 + length
+    piece, check = range_hashes(sums, first, ends), range_hashes(prefix_sums(data, OTHER_BASE), first, ends, OTHER_BASE)
+    return *(h.view(np.int64) for h in (least[first], piece, check)), first, sizes, np.isin(least[first], again).astype(np.int64)
 
 
 def transform(symbols: np.ndarray, before: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,20 +138,23 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [repeated[b : e - length + 1] for b, e in zip(begins, ends)]
 
 
-def settle(pieces: DataFrame) -> DataFrame:
-    """Pieces that share their gram with others: ``whole`` (occurs again), ``asks`` (differs from others), ``crowded``."""
+def settle(pieces: DataFrame, crowd: int) -> DataFrame:
+    """Pieces that share their gram with others: ``whole`` (occurs again), ``asks`` (differs from others), ``crowded``.
+
+    Of equal pieces, one asks. It is crowded if more than ``crowd`` different ones do under its gram.
+    """
     same_gram = Window.partitionBy("gram")
-    in_order = same_gram.orderBy("piece")
-    before, after = F.lag("piece").over(in_order), F.lead("piece").over(in_order)
-    new = F.coalesce(F.col("piece") != F.col("before"), F.lit(True))
+    in_order = same_gram.orderBy("piece", "check")
+    own = F.struct("piece", "check")
     return (
-        pieces.withColumn("before", before).withColumn("after", after)
+        pieces.withColumn("before", F.lag(own).over(in_order)).withColumn("after", F.lead(own).over(in_order))
         .where("before is not null or after is not null or twice > 0")
-        .withColumn("whole", F.coalesce(F.col("piece") == F.col("before"), F.lit(False)) | F.coalesce(F.col("piece") == F.col("after"), F.lit(False)))
-        .withColumn("different", F.sum(new.cast("long")).over(same_gram))
-        .withColumn("asks", new & ((F.col("different") > 1) | (F.col("twice") > 0)))
-        .withColumn("crowded", F.col("different") > CROWD)
-        .where("whole or asks").drop("before", "after", "different")
+        .withColumn("new", ~own.eqNullSafe(F.col("before")))
+        .withColumn("whole", ~F.col("new") | own.eqNullSafe(F.col("after")))
+        .withColumn("different", F.sum(F.col("new").cast("long")).over(same_gram))
+        .withColumn("asks", F.col("new") & ((F.col("different") > 1) | (F.col("twice") > 0)))
+        .withColumn("crowded", F.col("different") > crowd)
+        .where("whole or asks").drop("before", "after", "new", "different")
     )
 
 
@@ -156,15 +163,19 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def remove_repeats(documents: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD
+) -> DataFrame:
     """What is left of every text without the bytes of repeated strings: id, n_bytes, n_removed, n_spans, kept_sha256, kept.
 
     A byte goes if a string of ``length`` bytes over it also starts anywhere else, in any text; strings do not
     cross texts and are judged on the input. ``kept`` holds the remaining bytes. Null texts are empty. Texts
     under ``length`` bytes stay whole. Repeated rows are copies of one another and lose all such strings.
+    ``crowd`` bounds the different pieces of text that one merge takes.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    grams = [max(1, length * part // GRAMS[-1]) for part in GRAMS]
 
     # a place holds the text's checksum above the offset, as rows may repeat an id
     def places(raw: bytes, starts: np.ndarray) -> np.ndarray:
@@ -172,50 +183,65 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_col: str = "doc_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[] for _ in range(6)]
+            found = [[] for _ in names]
             for doc, text in zip(batch.column("doc"), batch.column("text")):
                 raw = text.as_py()
-                gram, piece, first, size, twice = cut_pieces(np.frombuffer(raw, np.uint8), length)
-                own = gram, piece, np.full(len(gram), doc.as_py() or 0, np.int64), places(raw, first), size, twice
+                gram, piece, check, first, size, twice = cut_pieces(np.frombuffer(raw, np.uint8), length, grams[0])
+                own = gram, piece, check, np.full(len(gram), doc.as_py() or 0, np.int64), places(raw, first), size, twice
                 for column, values in zip(found, own):
                     column.append(values)
             if found[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in found], names=names)
 
-    names = ["gram", "piece", "doc", "place", "starts", "twice"]
-    columns = ", ".join(f"{n} long" for n in names)
-    store = new_work_dir(spark, "repeated_pieces")
-    settle(texts.mapInArrow(cut, columns)).write.parquet(store)
-    settled = spark.read.parquet(store)
-
-    asking = settled.where("asks").groupBy("doc").agg(F.collect_list(F.struct("gram", "place", "starts", "crowded")).alias("asks"))
-
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The text of pieces that differ; of crowded ones, the hash of each string instead."""
+    def with_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The text of pieces that ask."""
         for batch in batches:
             for doc, text, asks in zip(batch.column("doc"), batch.column("text"), batch.column("asks")):
-                raw, rows = text.as_py(), []
-                tag, sums = crc32(raw), None
-                for ask in asks.as_py():
-                    start, n = ask["place"] & 0xFFFFFFFF, ask["starts"]
-                    if (ask["place"] >> 32) & 0xFFFFFFFF != tag:
-                        continue
-                    if not ask["crowded"]:
-                        rows.append((ask["gram"], 0, doc.as_py(), ask["place"], n, 0, raw[start : start + n - 1 + length]))
-                        continue
-                    sums = prefix_sums(np.frombuffer(raw, np.uint8)) if sums is None else sums
-                    at = np.arange(start, start + n)
-                    strings = range_hashes(sums, at, at + length)
-                    again = mix(strings + np.uint64(1))
-                    rows += [(g, p, doc.as_py(), ask["place"] + i, 1, 0, None) for i, (g, p) in enumerate(zip(strings.view(np.int64).tolist(), again.view(np.int64).tolist()))]
+                raw = text.as_py()
+                tag = crc32(raw)
+                rows = [
+                    (a["gram"], doc.as_py(), a["place"], a["crowded"], raw[(start := a["place"] & 0xFFFFFFFF) : start + a["starts"] - 1 + length])
+                    for a in asks.as_py() if (a["place"] >> 32) & 0xFFFFFFFF == tag
+                ]
                 if rows:
-                    *numbers, bodies = zip(*rows)
-                    yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(bodies, pa.binary())], names=[*names, "body"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), asked_types)], names=asked_names)
+
+    def cut_again(gram: int):
+        def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for doc, place, body in zip(*(batch.column(c).to_pylist() for c in ("doc", "place", "body"))):
+                    least, piece, check, first, size, twice = cut_pieces(np.frombuffer(body, np.uint8), length, gram)
+                    bodies = [body[f : f + n - 1 + length] for f, n in zip(first.tolist(), size.tolist())]
+                    own = least, piece, check, np.full(len(least), doc), place + first, size, twice
+                    yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in own), pa.array(bodies, pa.binary())], names=[*names, "body"])
+
+        return recut
 
-    store = new_work_dir(spark, "differing_pieces")
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = new_work_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    names = ["gram", "piece", "check", "doc", "place", "starts", "twice"]
+    columns = ", ".join(f"{n} long" for n in names)
+    asked_names, asked_types = ["gram", "doc", "place", "crowded", "body"], [pa.int64()] * 3 + [pa.bool_(), pa.binary()]
+    settled = stored(settle(texts.mapInArrow(cut, columns), crowd), "repeated_pieces")
+    removed = settled.where("whole").select("doc", "place", "starts")
+    asking = settled.where("asks").groupBy("doc").agg(F.collect_list(F.struct("gram", "place", "starts", "crowded")).alias("asks"))
     asked = texts.join(asking.withColumnRenamed("doc", "asker"), F.coalesce("doc", F.lit(0)) == F.col("asker"))
-    asked.select("asker", "text", "asks").withColumnRenamed("asker", "doc").mapInArrow(take, columns + ", body binary").write.parquet(store)
-    differing = spark.read.parquet(store)
+    asked = asked.select(F.col("asker").alias("doc"), "text", "asks").mapInArrow(with_texts, "gram long, doc long, place long, crowded boolean, body binary")
+    asked = stored(asked, "differing_pieces")
+    differing = asked.where("not crowded").drop("crowded")
+    for gram in grams[1:]:
+        crowded = asked.where("crowded")
+        if crowded.isEmpty():
+            break
+        # under grams as long as the strings, pieces only differ in how often they repeat one string
+        settled = settle(crowded.mapInArrow(cut_again(gram), f"{columns}, body binary"), crowd if gram < length else LONGEST)
+        asked = stored(settled, "crowded_pieces")
+        removed = removed.unionByName(asked.where("whole").select("doc", "place", "starts"))
+        asked = asked.where("asks").select(*asked_names)
+        differing = differing.unionByName(asked.where("not crowded").drop("crowded"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
@@ -240,10 +266,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_col: str = "doc_i
             yield batch
 
     runs = "doc long, place long, starts long"
-    merged = differing.where("body is not null").select("gram", "doc", "place", "body").repartition("gram").sortWithinPartitions("gram").mapInArrow(merge, runs)
-    whole = settled.where("whole").select("doc", "place", "starts")
-    crowded = settle(differing.where("body is null").select(*names)).where("whole").select("doc", "place", "starts")
-    removed = whole.unionByName(merged).unionByName(crowded).groupBy("doc").agg(F.collect_list(F.struct("place", "starts")).alias("runs"))
+    merged = differing.select("gram", "doc", "place", "body").repartition("gram").sortWithinPartitions("gram").mapInArrow(merge, runs)
+    removed = removed.unionByName(merged).groupBy("doc").agg(F.collect_list(F.struct("place", "starts")).alias("runs"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import tempfile
+import time
 from collections import Counter
 
 import numpy as np
@@ -41,11 +42,18 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_strings_against_brute_force(spark, docs):
+@pytest.mark.parametrize("crowd", [2000, 3])
+def test_repeated_strings_against_brute_force(spark, docs, crowd):
     df, rows = docs
+    # many different texts around one phrase, some of which repeat more than the phrase
+    rng, phrase = random.Random(8), "a phrase that all of these texts have in common, with nothing else to share but this " * 2
+    around = [words(rng, 12, 9000) + phrase[:120] + words(rng, 12, 9000) for _ in range(30)]
+    around += [t[5:] + "." for t in around[:8]] + [phrase[:120].join(t.split(phrase[:120])[::-1]) for t in around[:5]]
+    more = [(1000 + i, t, "s", 1) for i, t in enumerate(around)]
+    df, rows = df.unionByName(spark.createDataFrame(more, SCHEMA)), rows + more
     raw = {i: (t or "").encode() for i, t, *_ in rows}
     counts = Counter(t[k : k + 200] for t in raw.values() for k in range(len(t) - 199))
-    for row in repeats.remove_repeats(df).collect():
+    for row in repeats.remove_repeats(df, crowd=crowd).collect():
         text = raw[row.doc_id]
         gone = np.zeros(len(text), bool)
         for k in range(len(text) - 199):
@@ -58,11 +66,10 @@ def test_repeated_strings_against_brute_force(spark, docs):
     assert repeats.remove_repeats(empty(spark)).count() == 0
 
 
-def test_crowded_pieces_are_settled_alike(docs, monkeypatch):
+def test_crowded_pieces_are_settled_alike(docs):
     df, _ = docs
     expected = {r.doc_id: r.kept_sha256 for r in repeats.remove_repeats(df).collect()}
-    monkeypatch.setattr(repeats, "CROWD", 0)
-    assert {r.doc_id: r.kept_sha256 for r in repeats.remove_repeats(df).collect()} == expected
+    assert {r.doc_id: r.kept_sha256 for r in repeats.remove_repeats(df, crowd=0).collect()} == expected
 
 
 def test_top_k_against_brute_force(spark):
@@ -247,6 +254,17 @@ def test_best_segmentations_and_round_trip(spark, docs):
     assert {r.doc_id: r.text for r in pieces.decode_texts(odd, vocabulary).collect()} == {1: None, 2: "", 3: "aba"}
 
 
+@pytest.mark.parametrize("word", [" " + "lo" * 50_000, " " + "a" * 100_000, " " + "ab" * 300])
+def test_long_repetitive_words_end(word):
+    known = {p: (-float(len(p)), (300 + i,)) for i, p in enumerate(["a", "b", "l", "o", " ", "aa", "ab", "ba", "lo", "ol", "lol"])}
+    vocabulary = pieces.vocabulary_of(known, list(range(256)))
+    begun = time.monotonic()
+    found = pieces.n_best(word, vocabulary, 4)
+    # every cut scores the same here, so any four different ones are the best
+    assert [s for s, _ in found] == [-float(len(word))] * 4 and len({ids for _, ids in found}) == 4
+    assert time.monotonic() - begun < 30
+
+
 def test_words_are_cut_where_no_piece_crosses():
     text = " ab,,  c\n\n1x ²é_ "
     parted = pieces.vocabulary_of({"ab": (-1.0, (300,)), ",,": (-1.0, (301,))}, list(range(256)))
