@@ -14,6 +14,7 @@ a text follow from those of its words.
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 import re
 from array import array
@@ -35,6 +36,8 @@ CUTS = [r" *[^\W\d_¹²³]+| *(?:[^\w \n]|[\d_¹²³])+|\n| +", r"\n| +[^ \n]*|[
 KEPT_WORDS = 1_000_000
 #: Score of a byte piece: below any piece of a vocabulary.
 UNKNOWN = -25.0
+#: Scores are rounded to such parts, so that sums of them are exact and ties are seen as ties.
+PART = 2.0**-20
 
 
 @dataclass
@@ -84,7 +87,8 @@ def vocabulary_of(pieces: dict[str, tuple[float, tuple[int, ...]]], byte_ids: li
                 # a character that only begins pieces can also stand alone, in bytes
                 nodes[character] = (0.0, (), {}) if n else vocabulary.spelled(character)
             nodes = nodes[character][2]
-        nodes[piece[-1]] = (*pieces[piece], {})
+        score, ids = pieces[piece]
+        nodes[piece[-1]] = (round(score / PART) * PART, ids, {})
     return vocabulary
 
 
@@ -130,25 +134,34 @@ def two_best(word: str, vocabulary: Vocabulary) -> tuple[list[int], float, float
 
 
 def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``n`` best segmentations of a word: score and piece ids, best first, ties to smaller ids.
+    """The ``n`` best segmentations of a word: score and piece ids, best first, ties in a fixed order.
 
-    A* from the end: what is left to the start is known exactly from a forward Viterbi pass.
+    A* from the end: what is left to the start is known exactly from a forward Viterbi pass. Of equally good paths,
+    the search follows the one nearest the start, so it does not open all ways to cut a long repetitive word.
     """
     size = len(word)
     best = [0.0] + [-math.inf] * size
-    edges: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+    edges: list[list[tuple[float, int, tuple[int, ...], float]]] = [[] for _ in range(size + 1)]
     for start in range(size):
         for end, gain, ids in pieces_at(word, start, vocabulary):
-            edges[end].append((start, gain, ids))
-            best[end] = max(best[end], best[start] + gain)
-    found, queue = [], [(-best[size], (), size, 0.0)]
+            score = best[start] + gain
+            edges[end].append((-score, start, ids, gain))
+            best[end] = max(best[end], score)
+    # a path leaves a place by its n best pieces at most, as each of them leads to a segmentation of its own
+    edges = [heapq.nsmallest(n, own) for own in edges]
+    number = itertools.count()
+    found, queue = [], [(-best[size], size, 0, 0.0, None)]
     while queue and len(found) < n:
-        _, ids, end, score = heapq.heappop(queue)
+        _, end, _, score, path = heapq.heappop(queue)
         if end == 0:
-            found.append((score, ids))
+            ids = []
+            while path:
+                own, path = path
+                ids += own
+            found.append((score, tuple(ids)))
             continue
-        for start, gain, own in edges[end]:
-            heapq.heappush(queue, (-(score + gain + best[start]), own + ids, start, score + gain))
+        for ahead, start, own, gain in edges[end]:
+            heapq.heappush(queue, (ahead - score, start, next(number), score + gain, (own, path)))
     return found
 
 
