@@ -14,17 +14,28 @@ from quill.session import new_work_dir
 from quill.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """What the operators read, and all columns but the text in ``_row``, safe from columns that they add."""
+    return docs.select("doc_id", "source", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("_row"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain, trained on the labelled ones, does not flag."""
     chain = toxicity.train_chain(docs, read_table(spark, sf_dir, "labels"), queries.CATEGORIES)
-    return toxicity.score_texts(docs, chain).where(~F.col("toxic")).select(docs.columns)
+    return unpacked(toxicity.score_texts(packed(docs), chain).where(~F.col("toxic")), docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many sites share; ``n_chars`` follows the text."""
-    left = line_dedup.drop_shared_lines(docs)
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", length).select(docs.columns)
+    """All documents, without the lines that many sites share; ``n_chars``, if there, follows the text."""
+    left = line_dedup.drop_shared_lines(packed(docs))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("_row.n_chars"))
+        left = left.withColumn("_row", F.col("_row").withField("n_chars", length))
+    return unpacked(left, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +46,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice."""
     # repeated rows are taken alike, so one of them tells how often
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "source", "text_hash", "copies").distinct()
+    copies = mixing.mix_sources(docs.select("doc_id", "source", "text")).where("copies > 0").select("doc_id", "source", "text_hash", F.col("copies").alias("_times")).distinct()
     same = (
         F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & F.col("d.source").eqNullSafe(F.col("m.source"))
         & (F.xxhash64("d.text") == F.col("m.text_hash"))
     )
-    taken = docs.alias("d").join(copies.alias("m"), same).select("d.*", "copies")
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    taken = docs.alias("d").join(copies.alias("m"), same).select("d.*", "_times")
+    return taken.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
