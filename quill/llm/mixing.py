@@ -4,7 +4,8 @@ Each source gets a target number of words. A document first takes the whole
 copies that its expected number of copies guarantees. The fractional rest is
 drawn by Pareto order sampling: documents are ranked by random odds divided by
 inclusion odds, and the lowest ranks are taken until the target is reached, so
-the sample's size is fixed while each document keeps its own probability.
+the sample's size is fixed while each document keeps its own probability, which
+follows its weight.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from quill.session import new_work_dir
 
 #: Ranks are first totalled in this many equal slices per source; only the slice at the target is ordered row by row.
 SLICES = 1 << 16
+#: Steps in which weights count, per doubling: about 4 % each.
+STEPS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -52,6 +55,29 @@ def source_targets(sizes: DataFrame, share: float, cap: float, weights: list[flo
     return rows.select("source", "source_size", target.alias("target"))
 
 
+def expected_copies(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
+    """Copies to expect of a document, by source and weight step: its weight times a factor, ``cap`` at most.
+
+    The factor makes a source's expected words meet its target. Ordering the steps from the heaviest finds it from
+    running sums, as :func:`source_targets` does for sources. ``rest`` is what whole copies leave open of the target.
+    """
+    weight = F.pow(F.lit(2.0), F.col("step") / STEPS)
+    heaviest = Window.partitionBy("source").orderBy(F.col("step").desc())
+    before, onward = heaviest.rowsBetween(Window.unboundedPreceding, -1), heaviest.rowsBetween(0, Window.unboundedFollowing)
+    whole = Window.partitionBy("source")
+    steps = (
+        sizes.groupBy("source", "step").agg(F.sum("size").alias("words")).alias("s")
+        .join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
+        .select("s.*", "source_size", "target", weight.alias("weight"))
+        .withColumn("open", F.col("target") - F.coalesce(F.sum("words").over(before), F.lit(0)) * F.lit(float(cap)))
+        .withColumn("factor", F.try_divide(F.col("open"), F.sum(F.col("words") * F.col("weight")).over(onward)))
+        # the factor if all heavier steps are at the cap: right for the first step below it, lower for later ones
+        .withColumn("factor", F.max(F.when(F.col("factor") * F.col("weight") <= cap, F.col("factor"))).over(whole))
+        .withColumn("expected", F.least(F.lit(float(cap)), F.coalesce(F.col("factor") * F.col("weight"), F.lit(float(cap)))))
+    )
+    return steps.withColumn("rest", F.col("target") - F.sum(F.floor("expected") * F.col("words")).over(whole)).drop("words", "weight", "open", "factor")
+
+
 def mix_sources(
     documents: DataFrame,
     share: float = 1.5,
@@ -61,39 +87,40 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    weight: Column | None = None,
 ) -> DataFrame:
     """How many words of every row a mix takes: id, source, text_hash, size, source_size, target, taken, copies.
 
     A document is taken whole, up to ``cap`` times. A source's taken words differ from its target by
     less than its ranks allow to mend: after the last rank that fits, the one document that best fills
-    the gap is added. Null and empty texts have size 0 and are never taken. The draw depends on the
+    the gap is added. Within a source, a document with twice the ``weight`` is to be expected twice as often, up to
+    the cap; weights that are null or not above 0 count as 1, as do all without it. Null and empty texts have size 0 and are never taken. The draw depends on the
     seed, id and text alone, so reruns agree whatever the partitioning; repeated rows tie and are taken alike.
     Id, source and ``text_hash`` together tell which row is meant, also where ids are null or repeated.
     Needs a folder for the word counts, which the session's checkpoint directory gives.
     """
     spark = documents.sparkSession
     path = new_work_dir(spark, "mixing")
+    weight = F.lit(1.0) if weight is None else weight
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     documents.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
         F.xxhash64(F.col(text_col)).alias("text_hash"),
         # uniform in (0, 1)
         ((F.shiftrightunsigned(key, 11) + F.lit(0.5)) / F.lit(float(1 << 53))).alias("u"),
+        F.coalesce(F.round(F.log2(F.when(weight > 0, weight)) * STEPS), F.lit(0)).cast("int").alias("step"),
     ).write.parquet(path)
     sizes = spark.read.parquet(path)
     targets = source_targets(sizes, share, cap, list(weights))
 
-    same_source = F.col("d.source").eqNullSafe(F.col("t.source"))
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    certain = F.when(F.col("size") > 0, F.floor(F.col("expected"))).otherwise(0).cast("long")
+    expected = expected_copies(sizes, targets, cap)
+    alike = F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.step") == F.col("t.step"))
     odds = lambda p: p / (1 - p)
-    rank = odds(F.col("u")) / odds(F.col("expected") - F.floor("expected"))
+    fraction = F.col("expected") - F.floor("expected")
     docs = (
-        sizes.alias("d").join(targets.alias("t"), same_source)
-        .select("d.*", "source_size", "target", expected.alias("expected"))
-        .withColumn("certain", certain)
-        .withColumn("rest", F.col("target") - F.floor("expected") * F.col("source_size"))
-        .withColumn("rank", F.when((F.col("size") > 0) & (F.col("rest") > 0), rank))
+        sizes.alias("d").join(expected.alias("t"), alike).select("d.*", "source_size", "target", "expected", "rest")
+        .withColumn("certain", F.when(F.col("size") > 0, F.floor(F.col("expected"))).otherwise(0).cast("long"))
+        .withColumn("rank", F.when((F.col("size") > 0) & (F.col("rest") > 0) & (fraction > 0), odds(F.col("u")) / odds(fraction)))
         # the same order within a slice as between slices
         .withColumn("slice", F.floor(F.col("rank") / (1 + F.col("rank")) * SLICES))
     )

@@ -36,8 +36,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a mix of 150 % of the corpus, weighted 5 : 2 : 1 by source, takes of each document."""
-    return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+    """Words that a mix of 150 % of the corpus, weighted 5 : 2 : 1 by source, takes of each document.
+
+    Within a source, longer documents are likelier to be taken: short ones are more often menus and notices.
+    """
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), weight=F.log2(F.length("text") + 2))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

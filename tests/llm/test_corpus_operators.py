@@ -165,6 +165,22 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mix_sources(empty(spark)).count() == 0
 
 
+def test_documents_are_drawn_by_weight(spark):
+    rows = [(i, f"text {i} " + "word " * 8, "a" if i < 300 else "b", i % 3) for i in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    weight = F.element_at(F.array(F.lit(1.0), F.lit(2.0), F.lit(16.0)), F.col("slot") + 1)
+    copies = Counter()
+    for seed in range(8):
+        for r in mixing.mix_sources(df, share=0.9, weights=(1, 3), seed=seed, weight=weight).collect():
+            assert r.taken <= 2 * r["size"]
+            copies[r.source, r.doc_id % 3] += r.copies / 800
+    # source a is to give 0.45 copies of a document on average, b 1.35; no document is to come more than twice
+    for source, average in {"a": 0.45, "b": 1.35}.items():
+        factor = next(f for f in np.linspace(0, 2, 200_001) if sum(min(2, f * w) for w in (1, 2, 16)) >= 3 * average)
+        for slot, own in enumerate((1, 2, 16)):
+            assert copies[source, slot] == pytest.approx(min(2, factor * own), abs=0.05)
+
+
 def test_similarity_classes_against_brute_force(spark, docs):
     df, rows = docs
     grams = {}
