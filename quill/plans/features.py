@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from quill.operators import features as ops
 from quill.operators.posts import count_growth, is_original, original_latest
 from quill.session import new_work_dir
 from quill.sources.state import read_features, read_stats, write_features, write_stats
-from quill.sources.tables import read_table
+from quill.sources.tables import read_posts_before, read_table
 
 #: Width of the word vectors in the dictionary table.
 VECTOR_DIM = 100
@@ -29,14 +30,16 @@ def dictionary(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM) -> D
     return ops.parse_word_vectors(read_table(spark, tables_dir, "vector_lines"), dim).valid
 
 
-def inputs(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM, materialise: bool = False) -> FeatureInputs:
+def inputs(
+    spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM, materialise: bool = False, before: dt.datetime | None = None
+) -> FeatureInputs:
     """Posts, tokens, dictionary, embeddings and counts as plans.
 
     With ``materialise`` the embeddings are computed once and written as a
     Parquet table under the session's checkpoint folder, for jobs that use
-    them in more than one action.
+    them in more than one action. With ``before``, only posts collected before that time count.
     """
-    posts = read_table(spark, tables_dir, "posts")
+    posts = read_posts_before(spark, tables_dir, before)
     originals = original_latest(posts)
     token_arrays = ops.post_token_arrays(original_latest(posts, narrow=True))
     vectors = dictionary(spark, tables_dir, dim)

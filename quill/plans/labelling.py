@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quill.operators import labelling as ops
 from quill.operators.posts import flatten_posts, original_latest
 from quill.session import new_work_dir
-from quill.sources.tables import SCHEMAS, read_table
+from quill.sources.tables import SCHEMAS, read_posts_before, read_table
 
 
-def originals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def originals(spark: SparkSession, tables_dir: str, before: dt.datetime | None = None) -> DataFrame:
     """Original posts, one per id (latest collected copy)."""
-    return original_latest(read_table(spark, tables_dir, "posts"))
+    return original_latest(read_posts_before(spark, tables_dir, before))
 
 
-def label_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_texts(spark: SparkSession, tables_dir: str, before: dt.datetime | None = None) -> DataFrame:
     """Original posts narrowed to id, text and screen name, one per id."""
-    return original_latest(read_table(spark, tables_dir, "posts"), narrow=True)
+    return original_latest(read_posts_before(spark, tables_dir, before), narrow=True)
 
 
-def all_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.self_labels(label_texts(spark, tables_dir), read_table(spark, tables_dir, "trait_terms"))
+def all_labels(spark: SparkSession, tables_dir: str, before: dt.datetime | None = None) -> DataFrame:
+    return ops.self_labels(label_texts(spark, tables_dir, before), read_table(spark, tables_dir, "trait_terms"))
 
 
 def age_self_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +46,9 @@ def label_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.propagate_labels(label_texts(spark, tables_dir), ops.seeds(all_labels(spark, tables_dir)))
 
 
-def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled corpus as a lazy plan (not written)."""
-    return ops.labelled_corpus(originals(spark, tables_dir), ops.seeds(all_labels(spark, tables_dir)))
+def corpus(spark: SparkSession, tables_dir: str, before: dt.datetime | None = None) -> DataFrame:
+    """The labelled corpus as a lazy plan (not written), of all posts or those collected ``before`` a time."""
+    return ops.labelled_corpus(originals(spark, tables_dir, before), ops.seeds(all_labels(spark, tables_dir, before)))
 
 
 def write_corpus(corpus_rows: DataFrame, path: str) -> None:

@@ -7,7 +7,10 @@ scan never costs an extra pass and column order is stable.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 AUTHOR_TYPE = (
     "struct<id:bigint,screen_name:string,name:string,location:string,description:string,"
@@ -42,6 +45,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_posts_before(spark: SparkSession, tables_dir: str, before: dt.datetime | None = None) -> DataFrame:
+    """Collected posts, or those collected before a time."""
+    posts = read_table(spark, tables_dir, "posts")
+    return posts if before is None else posts.where(F.col("collected_at") < F.lit(before))
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one raw table as a file stream.
 
