@@ -113,7 +113,10 @@ def mix_sources(
     sizes = spark.read.parquet(path)
     targets = source_targets(sizes, share, cap, list(weights))
 
-    expected = expected_copies(sizes, targets, cap)
+    # few rows, but used over and over below
+    path = new_work_dir(spark, "expected_copies")
+    expected_copies(sizes, targets, cap).write.parquet(path)
+    expected = spark.read.parquet(path)
     alike = F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.step") == F.col("t.step"))
     odds = lambda p: p / (1 - p)
     fraction = F.col("expected") - F.floor("expected")
