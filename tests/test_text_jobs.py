@@ -1,12 +1,14 @@
 """XML activations, self-description labels and token features on hand-built rows."""
 
 import datetime as dt
+import tracemalloc
 import xml.dom.minidom
 
 import pytest
 from pyspark.sql import functions as F
 
 from quill.operators import activations, features, labelling, models
+from quill.sources import xml_records
 from quill.sources.tables import SCHEMAS
 
 # Made-up activation documents for the test.
@@ -67,6 +69,36 @@ def test_activation_records_and_file_check(spark):
     assert check == {"good.xml": (True, 3), "broken.xml": (False, 0), "entity.xml": (False, 0), "empty.xml": (False, 0)}
 
 
+def test_nested_activations_keep_document_order(spark):
+    # made-up document: one activation inside another one's model, text around it, and an empty one
+    text = (
+        "<a>x<activation type='outer'><model>A<activation type='inner'><model>B</model></activation>C</model>"
+        "<account-number>1</account-number></activation>y<b><activation type='last'/></b></a>"
+    )
+    files = spark.createDataFrame([("n.xml", text)], "path string, content string")
+    got = sorted((r.position, r.type, r.account, r.model) for r in xml_records.xml_records(files).collect())
+    assert got == [(1, "outer", "1", "ABC"), (2, "inner", "", "B"), (3, "last", "", "")]
+
+
+def test_long_documents_are_read_without_a_tree():
+    one = "<region>r<activation type='phone'><account-number>7</account-number><model>M</model></activation></region>"
+
+    def peak(copies):
+        text = f"<activations>{one * copies}</activations>"
+        tracemalloc.start()
+        assert xml_records.count_elements(text, "activation") == copies
+        last = None
+        for last, element in xml_records.elements(text, "activation"):
+            assert element.get("type") == "phone"
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert last == copies
+        return most
+
+    assert peak(100_000) < 1.2 * peak(10_000)
+    assert xml_records.count_elements(f"<activations>{one * 10_000}", "activation") is None
+
+
 def posts(spark, texts, lang="en", retweet=False):
     rows = []
     for i, (user, text) in enumerate(texts):
