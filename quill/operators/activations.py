@@ -18,7 +18,11 @@ class Activations(NamedTuple):
 
 def activation_lines(files: DataFrame) -> Activations:
     """``account:model`` per activation record, and the paths of malformed documents."""
-    records = xml_records(files)
+    return split_records(xml_records(files))
+
+
+def split_records(records: DataFrame) -> Activations:
+    """Lines and malformed paths from the rows of ``xml_records``, computed or stored."""
     lines = records.where("well_formed").select(
         "path", "account", "model", F.concat("account", F.lit(":"), "model").alias("line")
     )

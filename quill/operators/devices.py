@@ -24,6 +24,9 @@ DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 #: Reasons a line cannot be cleaned, in the order they are checked.
 REASONS = ("short_line", "field_count", "bad_time", "bad_number")
 
+#: Outcome of a line that passes all of them.
+CLEAN = "clean"
+
 
 def _once(df: DataFrame, **columns) -> DataFrame:
     """Add columns computed exactly once per row.
@@ -52,6 +55,29 @@ def _analyse(lines: DataFrame) -> DataFrame:
     return with_time.withColumn("reason", reason)
 
 
+def device_records(lines: DataFrame) -> DataFrame:
+    """One row per line: five typed fields where it is clean, else the line; ``outcome`` is ``clean`` or the failing rule."""
+    clean = F.col("reason").isNull()
+    fields = {
+        "ts": F.col("_ts"),
+        "manufacturer": F.substring_index(F.get("_f", 1), " ", 1),
+        "device_id": F.get("_f", 2),
+        "latitude": F.get("_f", 12).cast("double"),
+        "longitude": F.get("_f", 13).cast("double"),
+    }
+    return _analyse(lines).select(
+        "device_file", "line_no", *(F.when(clean, c).alias(name) for name, c in fields.items()),
+        F.when(~clean, F.col("line")).alias("line"), F.coalesce("reason", F.lit(CLEAN)).alias("outcome"),
+    )
+
+
+def split_records(records: DataFrame) -> Split:
+    """Clean and rejected rows of ``device_records``, computed or stored."""
+    valid = records.where(F.col("outcome") == CLEAN).drop("line", "outcome")
+    rejects = records.where(F.col("outcome") != CLEAN).select("device_file", "line_no", "line", F.col("outcome").alias("reason"))
+    return Split(valid, rejects)
+
+
 def clean_device_lines(lines: DataFrame) -> Split:
     """Five typed fields per valid line; invalid lines unchanged with their first failing rule.
 
@@ -59,18 +85,7 @@ def clean_device_lines(lines: DataFrame) -> Split:
     first space), device_id, latitude and longitude. ``rejects`` holds the
     input columns plus ``reason``.
     """
-    analysed = _analyse(lines)
-    valid = analysed.where(F.col("reason").isNull()).select(
-        "device_file",
-        "line_no",
-        F.col("_ts").alias("ts"),
-        F.substring_index(F.get("_f", 1), " ", 1).alias("manufacturer"),
-        F.get("_f", 2).alias("device_id"),
-        F.get("_f", 12).cast("double").alias("latitude"),
-        F.get("_f", 13).cast("double").alias("longitude"),
-    )
-    rejects = analysed.where(F.col("reason").isNotNull()).select("device_file", "line_no", "line", "reason")
-    return Split(valid, rejects)
+    return split_records(device_records(lines))
 
 
 def device_text(valid: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quill.operators import devices as ops
 from quill.session import new_work_dir
+from quill.sources.store import write_by
 from quill.sources.tables import read_table
 from quill.sources.text import write_lines
 
@@ -13,8 +14,12 @@ from quill.sources.text import write_lines
 def device_status_etl(
     spark: SparkSession, tables_dir: str, out_path: str | None = None, rejects_path: str | None = None
 ) -> DataFrame:
-    """Cleaned records; their text goes to a new folder and failures to a rejects folder."""
-    cleaned = ops.clean_device_lines(read_table(spark, tables_dir, "device_lines"))
+    """Cleaned records; their text goes to a new folder and failures to a rejects folder.
+
+    Lines are parsed once and stored by outcome; all outputs are read from there.
+    """
+    records = ops.device_records(read_table(spark, tables_dir, "device_lines"))
+    cleaned = ops.split_records(write_by(records, "outcome", new_work_dir(spark, "device_records")))
     write_lines(ops.device_text(cleaned.valid), "line", out_path or new_work_dir(spark, "device_status"))
     cleaned.rejects.write.mode("errorifexists").parquet(rejects_path or new_work_dir(spark, "device_rejects"))
     return cleaned.valid

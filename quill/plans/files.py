@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators import activations, devices, weblog
+from quill.session import new_work_dir
+from quill.sources.store import write_by
 from quill.sources.text import read_whole_files, write_lines
+from quill.sources.xml_records import xml_records
 
 
 def weblog_ip_etl(spark: SparkSession, src: str, dst: str) -> None:
@@ -24,14 +27,15 @@ def device_status_etl(spark: SparkSession, src: str, dst: str) -> DataFrame:
         F.col("_metadata.file_path").alias("device_file"), F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
     )
-    cleaned = devices.clean_device_lines(lines)
+    cleaned = devices.split_records(write_by(devices.device_records(lines), "outcome", new_work_dir(spark, "device_records")))
     write_lines(devices.device_text(cleaned.valid), "line", dst)
     return cleaned.rejects
 
 
 def activation_etl(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """Activation XML files in, ``account:model`` lines out; returns the malformed files' paths."""
-    result = activations.activation_lines(read_whole_files(spark, src))
+    records = xml_records(read_whole_files(spark, src))
+    result = activations.split_records(write_by(records, "well_formed", new_work_dir(spark, "activation_records")))
     write_lines(result.lines, "line", dst)
     return result.malformed
 
