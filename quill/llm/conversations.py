@@ -63,12 +63,15 @@ class Lattice:
     """The edits of up to :data:`SPAN` turns, with node prices that an auction has brought to convergence.
 
     ``ends`` holds what is left to pay in each state after the last turn. ``prices`` never exceed what is left to
-    pay from a node, and equal it at the four nodes before the first turn.
+    pay from a node, and equal it at the four nodes before the first turn. Where another lattice follows, turns
+    inserted between the two are that one's, so that it can weigh them against its other edits by letter.
     """
 
     def __init__(self, turns: str, ends: tuple[int, ...]):
         self.turns, self.ends = turns, ends
         self.open = [[arcs(turns, place, state) for state in range(4)] for place in range(len(turns) + 1)]
+        if ends != ENDS:
+            self.open[-1] = [[]] * 4
         self.prices = [[0] * 4 for _ in self.open]
         for state in range(4):
             self.auction(state)

@@ -42,6 +42,13 @@ def test_edits_are_the_first_of_the_cheapest(length):
             assert ops.cheapest_edits(turns) == first_cheapest(turns), turns
 
 
+@pytest.mark.parametrize("end", ["--", "-u-", "u--a", "-UU-a"])
+def test_edits_of_long_conversations_are_the_first_by_letter(end):
+    for length in range(2 * ops.SPAN - 4, 2 * ops.SPAN):
+        turns = ("ua" * ops.SPAN)[:length] + end
+        assert ops.cheapest_edits(turns) == first_cheapest(turns), turns
+
+
 def test_faults_and_repaired_turns(spark):
     rows = [
         (1, 0, "system", "Be brief."), (1, 1, "user", "Hello?"), (1, 3, "assistant", "Hi!"), (1, 3, "assistant", "Hi!"),
