@@ -46,6 +46,14 @@ def test_nearest_matches_brute_force(spark, block_rows):
     assert all(r.statusID != 100 for r in got)
 
 
+def test_unit_vectors_work_out_each_norm_once(spark):
+    df = spark.createDataFrame([(1, [3.0, 4.0]), (2, [0.0, 0.0])], "statusID bigint, features array<double>")
+    unit = neighbours.unit_vectors(df)
+    assert [tuple(r) for r in unit.collect()] == [(1, [0.6, 0.8])]
+    # a norm inside the division of each value would make the work grow with the square of the width
+    assert "/ sqrt(" not in unit._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_lookup_resolves_links_and_ids(spark, tables_small):
     posts = read_table(spark, tables_small, "posts")
     some = posts.select("id").first()["id"]
