@@ -54,6 +54,26 @@ def test_unit_vectors_work_out_each_norm_once(spark):
     assert "/ sqrt(" not in unit._jdf.queryExecution().optimizedPlan().toString().lower()
 
 
+def test_few_blocks_are_searched_and_each_stays_bounded(spark, monkeypatch):
+    rng = random.Random(8)
+    corpus = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(60)]
+    cdf = neighbours.unit_vectors(spark.createDataFrame(corpus, "statusID bigint, features array<double>"))
+    qdf = neighbours.unit_vectors(spark.createDataFrame(corpus[:3], "qid bigint, features array<double>"))
+    searched, search = [], neighbours._search
+
+    def counted(members, asks, blocks, k):
+        searched.append(blocks)
+        return search(members, asks, blocks, k)
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    neighbours.nearest(qdf, cdf, block_rows=1)
+    monkeypatch.setattr(neighbours, "MOST_BLOCK_ROWS", 5)
+    got = neighbours.nearest(qdf, cdf, block_rows=5).orderBy("qid", "rank").collect()
+    assert searched == [spark.sparkContext.defaultParallelism, 12]
+    expected = brute_force(corpus[:3], corpus, 5)
+    assert [r.statusID for r in got] == [i for q in range(3) for i in expected[q]]
+
+
 def test_lookup_resolves_links_and_ids(spark, tables_small):
     posts = read_table(spark, tables_small, "posts")
     some = posts.select("id").first()["id"]
