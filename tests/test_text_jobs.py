@@ -174,6 +174,20 @@ def test_mean_embedding_counts_every_pair(spark):
     assert [(r.statusID, r.tokens) for r in missing.collect()] == [(1001, 1)]
 
 
+@pytest.mark.parametrize("common", [0, 1, 50_000])
+def test_mean_embedding_is_the_same_for_common_and_rare_words(spark, monkeypatch, common):
+    monkeypatch.setattr(features, "COMMON_WORDS", common)
+    df = posts(spark, [("a", "cat cat dog"), ("b", "dog eel"), ("c", "zebra")])
+    vectors = spark.createDataFrame([(1, "cat", [1.0, 2.0]), (2, "cat", [3.0, 4.0]), (3, "dog", [6.0, 0.0])],
+                                    "line_no bigint, word string, vector array<double>")
+    means = features.mean_embeddings(features.post_token_arrays(df), vectors, 2)
+    assert {r.statusID: (r.pairs, r.embedding) for r in means.collect()} == {
+        1000: (5, pytest.approx([14 / 5, 12 / 5])), 1001: (1, pytest.approx([6.0, 0.0]))
+    }
+    # sums are updated in place; objects would have all pairs sorted with their vectors
+    assert "ObjectHashAggregate" not in means._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scaling_uses_population_deviation_and_zero_for_constants(spark):
     counts = spark.createDataFrame([(1, 1, 5, 0, 0, 0, 0, 0, 0, 0), (2, 3, 5, 0, 0, 0, 0, 0, 0, 0)],
                                    "statusID bigint, " + ", ".join(f"{c} bigint" for c in features.COUNT_FEATURES))
