@@ -21,6 +21,9 @@ from quill.operators.posts import FLAT_COLUMNS, flatten_posts
 #: First-person prefix: "i am " or "i'm ".
 FIRST_PERSON = rf"{BOUNDARY_BEFORE}i(?: am|'m) "
 
+#: The same prefix in lower-cased text whose apostrophes and white space are as written.
+FIRST_PERSON_RAW = rf"(?U){BOUNDARY_BEFORE}i(?:\s+am|['’]m)\s"
+
 #: Age statement; group 1 is the two-digit age.
 AGE_PATTERN = (
     FIRST_PERSON
@@ -51,11 +54,12 @@ def task_of(category) -> F.Column:
 
 
 def _normalised(posts: DataFrame) -> DataFrame:
-    return posts.select(
+    """Normalised texts with a first-person prefix. Few posts have one, so only these are normalised and searched."""
+    return posts.where(F.lower("text").rlike(FIRST_PERSON_RAW)).select(
         F.col("id").alias("statusID"),
         F.col("author.screen_name").alias("user"),
         normalise_post_text(F.col("text")).alias("norm"),
-    ).where(F.col("norm").isNotNull())
+    )
 
 
 def age_labels(originals: DataFrame) -> DataFrame:
